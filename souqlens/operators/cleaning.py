@@ -78,25 +78,32 @@ def quarantined_sales(sales_raw: DataFrame) -> DataFrame:
     )
 
 
-def ranked_orders(sales_raw: DataFrame) -> DataFrame:
-    """Rows with a valid order time, numbered within their order_id.
+def stage_orders(sales_raw: DataFrame) -> DataFrame:
+    """Raw orders with `_ts` and `_copy`, numbered within their order_id.
 
-    Copy 1 is the earliest time; ties go to the smallest row by the other raw columns in
-    table order (NULL first). One shuffle on order_id; no order has more than a few
-    copies, so no partition is skewed by it.
+    Copy 1 is the earliest valid time; ties go to the smallest row by the other raw
+    columns in table order (NULL first). Unreadable times sort last and get a NULL
+    `_copy`. One shuffle on order_id; no order has more than a few copies, so no
+    partition is skewed by it.
     """
-    order = [F.col("_ts").asc()] + [F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS if c != "order_id"]
-    w = Window.partitionBy("order_id").orderBy(*order)
-    return with_order_ts(sales_raw).where(F.col("_ts").isNotNull()).withColumn("_copy", F.row_number().over(w))
+    order = [F.col("_ts").asc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS if c != "order_id"
+    ]
+    n = F.row_number().over(Window.partitionBy("order_id").orderBy(*order))
+    return with_order_ts(sales_raw).withColumn("_copy", F.when(F.col("_ts").isNotNull(), n))
 
 
-def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
-    """Kept orders (copy 1) with raw values and repairs side by side.
+def ranked_orders(sales_raw: DataFrame) -> DataFrame:
+    """Rows with a valid order time and their copy number within the order."""
+    return stage_orders(sales_raw).where(F.col("_ts").isNotNull())
+
+
+def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
+    """Kept orders (copy 1, with `_ts`) with raw values and repairs side by side.
 
     Columns: the raw columns, `_ts`, `_known_product`, the flags `_qty_fix`,
     `_price_fix`, `_discount_fix` and the repaired `new_*` values.
     """
-    kept = ranked_orders(sales_raw).where(F.col("_copy") == 1).drop("_copy")
     base = products.select("product_id", F.col("base_price_aed").alias("_base"))
     j = kept.join(base, "product_id", "left")
 
@@ -127,6 +134,11 @@ def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
+    """The kept copy of every order with its repairs (see `audit_kept`)."""
+    return audit_kept(stage_orders(sales_raw).where(F.col("_copy") == 1), products)
+
+
 def clean_sales_from_audit(audited: DataFrame) -> DataFrame:
     return audited.select(
         "order_id",
@@ -172,8 +184,8 @@ def audited_products(products: DataFrame) -> DataFrame:
         "category", F.col("median").alias("_cat_ratio")
     )
     overall = exact_median(ratios, [], "_ratio").select(F.col("median").alias("_all_ratio"))
-    # `overall` is one row, so the cross join is a broadcast of a single row
-    j = products.join(by_category, "category", "left").crossJoin(F.broadcast(overall))
+    # `overall` has at most one row (none when no cost is valid), so it is broadcast
+    j = products.join(by_category, "category", "left").join(F.broadcast(overall), F.lit(True), "left")
     ratio = F.coalesce(F.col("_cat_ratio"), F.col("_all_ratio"))
     replacement = round_half_up(price.cast("double") * ratio, 2).cast("decimal(12,2)")
     return j.select(
