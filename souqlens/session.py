@@ -6,6 +6,7 @@ session that is already configured and only reads settings from it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # a local session runs on one machine, so a fresh local folder is shared
+        folder = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="souqlens-"))
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
