@@ -21,17 +21,11 @@ def _c(col) -> Column:
 
 def parse_order_time(col) -> Column:
     """Text to timestamp_ntz when it is exactly `yyyy-MM-dd HH:mm:ss` with a real date
-    and time, else NULL. Independent of the session time zone."""
+    and time, else NULL. The pattern fixes the layout and field ranges; the cast then
+    rejects impossible dates such as 30 February. Independent of the session time zone.
+    """
     c = _c(col)
-    ts = F.try_make_timestamp_ntz(
-        F.substring(c, 1, 4).cast("int"),
-        F.substring(c, 6, 2).cast("int"),
-        F.substring(c, 9, 2).cast("int"),
-        F.substring(c, 12, 2).cast("int"),
-        F.substring(c, 15, 2).cast("int"),
-        F.substring(c, 18, 2).cast("decimal(2,0)"),
-    )
-    return F.when(c.rlike(ORDER_TIME_PATTERN), ts)
+    return F.when(c.rlike(ORDER_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def coerce_timestamp_expr(col) -> Column:

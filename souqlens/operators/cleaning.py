@@ -136,7 +136,9 @@ def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
 
 def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
     """The kept copy of every order with its repairs (see `audit_kept`)."""
-    return audit_kept(stage_orders(sales_raw).where(F.col("_copy") == 1), products)
+    staged = stage_orders(sales_raw)
+    # the explicit NULL test lets the planner mark the order time as never NULL
+    return audit_kept(staged.where(F.col("_ts").isNotNull() & (F.col("_copy") == 1)), products)
 
 
 def clean_sales_from_audit(audited: DataFrame) -> DataFrame:
@@ -180,10 +182,13 @@ def audited_products(products: DataFrame) -> DataFrame:
     ratios = products.where(valid).select(
         "category", (cost.cast("double") / price.cast("double")).alias("_ratio")
     )
-    by_category = exact_median(ratios, ["category"], "_ratio").select(
-        "category", F.col("median").alias("_cat_ratio")
+    # one pass computes the medians per category and over all valid rows (`_overall`)
+    keyed = ratios.select(F.lit(False).alias("_overall"), "category", "_ratio").unionByName(
+        ratios.select(F.lit(True).alias("_overall"), F.lit(None).cast("string").alias("category"), "_ratio")
     )
-    overall = exact_median(ratios, [], "_ratio").select(F.col("median").alias("_all_ratio"))
+    medians = exact_median(keyed, ["_overall", "category"], "_ratio")
+    by_category = medians.where(~F.col("_overall")).select("category", F.col("median").alias("_cat_ratio"))
+    overall = medians.where(F.col("_overall")).select(F.col("median").alias("_all_ratio"))
     # `overall` has at most one row (none when no cost is valid), so it is broadcast
     j = products.join(by_category, "category", "left").join(F.broadcast(overall), F.lit(True), "left")
     ratio = F.coalesce(F.col("_cat_ratio"), F.col("_all_ratio"))

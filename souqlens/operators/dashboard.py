@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souqlens.functions.columns import date_spine, format_kpi
+from souqlens.operators.joins import broadcast_if
 
 ALL = "All"
 FACETS = ("store_name", "category", "channel")
@@ -62,6 +63,7 @@ def conform_sales(
     clean_products: DataFrame,
     catalog: DataFrame,
     statuses: Sequence[str] = ("Paid",),
+    small_products: bool = False,
 ) -> DataFrame:
     """C5: the dashboard sales table, one row per kept order.
 
@@ -72,6 +74,9 @@ def conform_sales(
     The three dimension joins are left joins on their keys. The planner broadcasts a
     dimension while its size estimate is under the broadcast threshold and otherwise
     plans a sort-merge join, whose hot product partition adaptive execution splits.
+    The clean products are derived through aggregations, which hides their size from
+    the planner; `small_products` says the caller proved the product master small, and
+    then they are broadcast.
     """
     sales = clean_sales.where(F.col("payment_status").isin(list(statuses)))
     products = clean_products.select(
@@ -83,8 +88,8 @@ def conform_sales(
     )
     j = (
         sales.join(store_names(stores), "store_id", "left")
-        .join(products, "product_id", "left")
-        .join(catalog_names(catalog), "product_id", "left")
+        .join(broadcast_if(products, small_products), "product_id", "left")
+        .join(broadcast_if(catalog_names(catalog), small_products), "product_id", "left")
     )
     known = F.col("_known").isNotNull()
     qty = F.col("qty")
@@ -137,17 +142,20 @@ def _as_date(value) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)))
 
 
-def date_predicate(sales: DataFrame, flt: SalesFilter) -> Column:
+def date_predicate(sales: DataFrame, flt: SalesFilter, all_dated: bool = False) -> Column:
     """The date part of the filter.
 
     With a bound, undated rows drop. With both bounds at their defaults, undated rows
     stay only when no row is dated; that test is an EXISTS subquery, which stops at
-    the first dated row.
+    the first dated row. `all_dated` says every row is known to be dated (the clean
+    sales keep only valid order times), and then the default filter keeps every row.
     """
     if "sale_date" not in sales.columns:
         return F.lit(True)
     day = F.to_date(F.col("sale_date"))
     if flt.start_date is None and flt.end_date is None:
+        if all_dated or not sales.schema["sale_date"].nullable:
+            return F.lit(True)
         any_dated = sales.where(F.col("sale_date").isNotNull()).select("sale_date").exists()
         return F.col("sale_date").isNotNull() | ~any_dated
     cond = F.col("sale_date").isNotNull()
@@ -167,10 +175,10 @@ def facet_predicate(sales: DataFrame, flt: SalesFilter, facets: Sequence[str] =
     return cond
 
 
-def filter_sales(sales: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
+def filter_sales(sales: DataFrame, flt: SalesFilter | None = None, all_dated: bool = False) -> DataFrame:
     """P4 + P5: rows within the date range that match every active choice exactly."""
     flt = flt or SalesFilter()
-    return sales.where(date_predicate(sales, flt) & facet_predicate(sales, flt))
+    return sales.where(date_predicate(sales, flt, all_dated) & facet_predicate(sales, flt))
 
 
 def sale_date_bounds(sales: DataFrame) -> DataFrame:
@@ -213,13 +221,13 @@ def facet_options(sales: DataFrame) -> DataFrame:
     return _ranked_options(pairs, facets)
 
 
-def cascading_facet_options(sales: DataFrame, flt: SalesFilter | None = None) -> DataFrame:
+def cascading_facet_options(sales: DataFrame, flt: SalesFilter | None = None, all_dated: bool = False) -> DataFrame:
     """A3: store options follow the dates; categories follow dates and store; channels
     follow dates, store and category. One scan emits each row's (facet, value) pairs
     under the filters that precede that facet."""
     flt = flt or SalesFilter()
     facets = [f for f in FACETS if f in sales.columns]
-    dated = sales.where(date_predicate(sales, flt))
+    dated = sales.where(date_predicate(sales, flt, all_dated))
     structs = []
     for i, facet in enumerate(facets):
         earlier = facet_predicate(sales, flt, facets[:i])

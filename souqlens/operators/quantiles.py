@@ -11,6 +11,10 @@ keeps every distinct value of a group in one aggregation buffer. Instead:
    each holding about 1/buckets of the group's distinct values.
 
 The result is exact; the approximation only decides how the work is split.
+
+When the input is proven small (a bounded `limit(...).count()` finds at most
+`small_rows` rows), every group fits in one aggregation buffer by that bound, and the
+quantiles come from sorted value arrays in a single aggregation instead.
 """
 
 from __future__ import annotations
@@ -33,6 +37,23 @@ def _positions(n: Column, p: float, method: str) -> Column:
     return F.least(F.greatest(h, F.lit(1.0)), n.cast("double"))
 
 
+def _small_quantiles(src: DataFrame, grouped: list[str], value: str, probs: Sequence[float], method: str) -> DataFrame:
+    """Quantiles from one sorted array per group; only for inputs of bounded size."""
+    v = F.col(value)
+    sorted_values = src.where(v.isNotNull()).groupBy(*grouped).agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.sort_array(F.collect_list(v)).alias("_xs")
+    )
+    cols = [*grouped, "n", "min", "max"]
+    for i, p in enumerate(probs):
+        h = _positions(F.col("n"), p, method)
+        lo = F.floor(h).cast("int")
+        hi = F.least(lo + F.lit(1), F.col("n").cast("int"))
+        x_lo = F.element_at("_xs", lo).cast("double")
+        x_hi = F.element_at("_xs", hi).cast("double")
+        cols.append((x_lo + (h - F.floor(h)) * (x_hi - x_lo)).alias(f"q{i}"))
+    return sorted_values.select(*cols)
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,17 +62,23 @@ def exact_quantiles(
     method: str = "type5",
     buckets: int = 64,
     accuracy: int = 10000,
+    small_rows: int = 200_000,
 ) -> DataFrame:
     """Exact quantiles of `value` per group of `keys`.
 
     Returns the keys, `n` (count of non-null values), `min`, `max`, and one column
     `q0`, `q1`, ... per entry of `probs`, interpolated linearly between neighbours.
-    NULL values are ignored; a group with no values has no row.
+    NULL values are ignored; a group with no values has no row. Inputs of at most
+    `small_rows` rows take the single-aggregation path; `small_rows=0` always takes
+    the bucketed path.
     """
     keys = list(keys)
     grouped = keys if keys else ["_all"]
     src = df if keys else df.withColumn("_all", F.lit(0))
     v = F.col(value)
+    if small_rows > 0 and src.limit(small_rows + 1).count() <= small_rows:
+        out = _small_quantiles(src, grouped, value, probs, method)
+        return out if keys else out.drop("_all")
 
     counts = src.where(v.isNotNull()).groupBy(*grouped, value).agg(F.count(F.lit(1)).alias("_c"))
     cut_probs = [i / buckets for i in range(1, buckets)]

@@ -12,7 +12,7 @@ from souqlens.plans import common
 
 
 def _filtered(spark: SparkSession, folder: str, flt: SalesFilter | None) -> DataFrame:
-    return dash.filter_sales(common.dashboard_sales(spark, folder), flt)
+    return dash.filter_sales(common.dashboard_sales(spark, folder), flt, all_dated=True)
 
 
 def filter_sales(spark: SparkSession, folder: str, flt: SalesFilter | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def facet_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascading_facet_options(spark: SparkSession, folder: str, flt: SalesFilter | None = None) -> DataFrame:
     """Choices that follow the earlier choices of the filter."""
-    return dash.cascading_facet_options(common.dashboard_sales(spark, folder), flt)
+    return dash.cascading_facet_options(common.dashboard_sales(spark, folder), flt, all_dated=True)
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, flt: SalesFilter | None = None) -> DataFrame:
