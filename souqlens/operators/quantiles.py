@@ -37,6 +37,13 @@ def _positions(n: Column, p: float, method: str) -> Column:
     return F.least(F.greatest(h, F.lit(1.0)), n.cast("double"))
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where NULL matches NULL, as groups treat it."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _small_quantiles(src: DataFrame, grouped: list[str], value: str, probs: Sequence[float], method: str) -> DataFrame:
     """Quantiles from one sorted array per group; only for inputs of bounded size."""
     v = F.col(value)
@@ -89,7 +96,7 @@ def exact_quantiles(
         F.percentile_approx(value, cut_probs, accuracy).alias("_cuts"),
     )
 
-    bucketed = counts.join(stats.select(*grouped, "_cuts"), grouped).select(
+    bucketed = _join_on(counts, stats.select(*grouped, "_cuts"), grouped).select(
         *grouped,
         value,
         "_c",
@@ -107,16 +114,16 @@ def exact_quantiles(
         wanted.append(F.struct(F.lit(i).alias("_i"), F.lit(0).alias("_side"), lo.cast("long").alias("_r")))
         wanted.append(F.struct(F.lit(i).alias("_i"), F.lit(1).alias("_side"), hi.cast("long").alias("_r")))
     targets = stats.select(*grouped, F.inline(F.array(*wanted)))
-    located = targets.join(totals, grouped).where(
+    located = _join_on(targets, totals, grouped).where(
         (F.col("_r") > F.col("_before")) & (F.col("_r") <= F.col("_before") + F.col("_bc"))
     ).select(*grouped, "_i", "_side", "_b", (F.col("_r") - F.col("_before")).alias("_rl"))
 
     in_order = Window.partitionBy(*grouped, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     candidates = (
-        bucketed.join(located.select(*grouped, "_b").distinct(), grouped + ["_b"], "left_semi")
+        _join_on(bucketed, located.select(*grouped, "_b").distinct(), grouped + ["_b"], "left_semi")
         .withColumn("_cum", F.sum("_c").over(in_order))
     )
-    picked = candidates.join(located, grouped + ["_b"]).where(
+    picked = _join_on(candidates, located, grouped + ["_b"]).where(
         (F.col("_rl") > F.col("_cum") - F.col("_c")) & (F.col("_rl") <= F.col("_cum"))
     )
     sides = picked.groupBy(*grouped).agg(
@@ -127,7 +134,7 @@ def exact_quantiles(
         ]
     )
 
-    out = stats.join(sides, grouped)
+    out = _join_on(stats, sides, grouped)
     cols = [*grouped, "n", "min", "max"]
     for i, p in enumerate(probs):
         h = _positions(F.col("n"), p, method)
