@@ -132,6 +132,7 @@ class SalesFilter:
     store_name: str | None = None
     category: str | None = None
     channel: str | None = None
+    city: str | None = None
 
     def choice(self, facet: str) -> str | None:
         value = getattr(self, facet)
@@ -166,7 +167,7 @@ def date_predicate(sales: DataFrame, flt: SalesFilter, all_dated: bool = False)
     return cond
 
 
-def facet_predicate(sales: DataFrame, flt: SalesFilter, facets: Sequence[str] = FACETS) -> Column:
+def facet_predicate(sales: DataFrame, flt: SalesFilter, facets: Sequence[str] = FACETS + ("city",)) -> Column:
     cond = F.lit(True)
     for facet in facets:
         value = flt.choice(facet)
@@ -181,6 +182,16 @@ def filter_sales(sales: DataFrame, flt: SalesFilter | None = None, all_dated: bo
     return sales.where(date_predicate(sales, flt, all_dated) & facet_predicate(sales, flt))
 
 
+def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """P3: the wanted columns that exist, in the wanted order."""
+    return df.select(*[c for c in cols if c in df.columns])
+
+
+def with_sale_day(sales: DataFrame) -> DataFrame:
+    """P6: dated rows only, with `day`, the calendar date of sale_date."""
+    return sales.where(F.col("sale_date").isNotNull()).withColumn("day", F.to_date("sale_date"))
+
+
 def sale_date_bounds(sales: DataFrame) -> DataFrame:
     """A1: first and last sale day, the number of dated rows and whether there is any."""
     return sales.agg(
@@ -260,6 +271,26 @@ def kpis(sales: DataFrame) -> DataFrame:
     )
 
 
+def total_revenue(sales: DataFrame) -> DataFrame:
+    """A4: sum of revenue_aed, 0 when the column is absent or no row matches."""
+    return kpis(sales).select("revenue_aed")
+
+
+def total_gross_profit(sales: DataFrame) -> DataFrame:
+    """A5: sum of gross_profit_aed, 0 when absent or empty."""
+    return kpis(sales).select("gross_profit_aed")
+
+
+def total_orders(sales: DataFrame) -> DataFrame:
+    """A6: distinct non-null sale ids, or the row count without the column."""
+    return kpis(sales).select("orders")
+
+
+def avg_discount(sales: DataFrame) -> DataFrame:
+    """A7: 100 × the unweighted mean discount fraction; NULL when none is known."""
+    return kpis(sales).select("avg_discount_pct")
+
+
 def kpi_display(kpi_row: DataFrame) -> DataFrame:
     """the four figures as text with thousands separators."""
     return kpi_row.select(
@@ -273,8 +304,8 @@ def kpi_display(kpi_row: DataFrame) -> DataFrame:
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """A8: revenue per sale day; days without sales have no row."""
     return (
-        sales.where(F.col("sale_date").isNotNull())
-        .groupBy(F.to_date("sale_date").alias("day"))
+        with_sale_day(sales)
+        .groupBy("day")
         .agg(F.coalesce(F.sum("revenue_aed"), F.lit(0.0)).alias("revenue_aed"))
     )
 
