@@ -22,3 +22,17 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Broadcast hint when the caller proved `df` small; else the planner decides,
     which is a sort-merge join with adaptive skew splitting for large inputs."""
     return F.broadcast(df) if small else df
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_of: list[str], buckets: int = 64) -> DataFrame:
+    """Inner equi-join on `keys` that spreads each key over `buckets` tasks.
+
+    For join keys with few distinct values (a store and a category, say), every key's
+    rows would meet in one task. The large side gets a salt from a hash of `salt_of`
+    (columns that vary within a key) and the small side is repeated once per salt, so
+    a key's rows are spread over `buckets` tasks at the cost of `buckets` copies of the
+    small side.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_of]), F.lit(buckets)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, [*keys, "_salt"]).drop("_salt")

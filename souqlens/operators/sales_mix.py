@@ -20,6 +20,36 @@ def return_rate_by_category(clean_sales: DataFrame, clean_products: DataFrame) -
     )
 
 
+def return_rate_by_store(clean_sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Share of clean orders returned per store, over every payment status; rows of
+    unknown stores are left out."""
+    return (
+        clean_sales.join(store_names(stores), "store_id")
+        .groupBy("store_id", "store_name", "city", "channel")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("return_flag") == 1).alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("orders"))
+    )
+
+
+def revenue_by_discount_depth(sales: DataFrame) -> DataFrame:
+    """Orders, units and revenue per channel and discount depth (whole percent points)
+    over the dashboard sales, with each depth's share of the channel's revenue: how
+    much of the business runs on promotions. Rows without a channel or a discount are
+    left out."""
+    depth = F.round(F.col("discount_pct") * F.lit(100.0)).cast("int")
+    per_depth = (
+        sales.where(F.col("channel").isNotNull() & F.col("discount_pct").isNotNull())
+        .groupBy("channel", depth.alias("discount_points"))
+        .agg(
+            F.count_distinct("sale_id").alias("orders"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+            F.coalesce(F.sum("revenue_aed"), F.lit(0.0)).alias("revenue_aed"),
+        )
+    )
+    channel_total = F.sum("revenue_aed").over(Window.partitionBy("channel"))
+    return per_depth.withColumn("revenue_share", F.when(channel_total != 0, F.col("revenue_aed") / channel_total))
+
+
 def payment_outcomes_by_channel(clean_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Orders per (channel, payment status) and their share of the channel's orders.
 

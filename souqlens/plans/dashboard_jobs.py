@@ -108,3 +108,13 @@ def payment_outcomes_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct orders per day and store from the raw feed."""
     return sales_mix.approx_daily_orders(common.raw(spark, folder, "sales_raw"))
+
+
+def return_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of clean orders returned per store."""
+    return sales_mix.return_rate_by_store(common.clean_sales(spark, folder), common.raw(spark, folder, "stores"))
+
+
+def revenue_by_discount_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per channel and discount depth."""
+    return sales_mix.revenue_by_discount_depth(common.dashboard_sales(spark, folder))

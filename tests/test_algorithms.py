@@ -94,3 +94,28 @@ def test_dense_index_numbers_in_key_order(spark):
     got = sorted((r["_idx"], r["k"]) for r in dense_index(df, "k", partitions=4).collect())
     assert [i for i, _ in got] == list(range(1, 778))
     assert [k for _, k in got] == sorted(keys)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from souqlens.operators.joins import salted_join
+
+    big = spark.range(5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k long, tag string")
+    plain = sorted(map(tuple, big.join(small, ["k"]).select("k", "v", "tag").collect()))
+    salted = sorted(map(tuple, salted_join(big, small, ["k"], ["v"], buckets=7).select("k", "v", "tag").collect()))
+    assert salted == plain
+
+
+def test_campaign_baseline_paths_agree(spark, sf001):
+    from souqlens.operators import campaigns as camp
+    from souqlens.plans import common
+
+    args = (
+        common.raw(spark, sf001, "campaign_plan"),
+        common.raw(spark, sf001, "stores"),
+        common.daily_demand(spark, sf001),
+        common.clean_products(spark, sf001),
+    )
+    a = sorted(map(tuple, camp.campaign_baseline(*args, small_scope=True).collect()))
+    b = sorted(map(tuple, camp.campaign_baseline(*args, small_scope=False, salt_buckets=5).collect()))
+    assert a == b and len(a) > 0
