@@ -35,7 +35,7 @@ def coerce_timestamp_expr(col) -> Column:
 
 
 def coerce_timestamp(df, col: str):
-    """P1: parse a text column to timestamp_ntz in place; bad values become NULL and the
+    """Parse a text column to timestamp_ntz in place; bad values become NULL and the
     row stays. A column that is absent, or already a timestamp, is left as it is."""
     if col not in df.columns:
         return df
@@ -79,49 +79,49 @@ def round_half_up(col, places: int = 2) -> Column:
 
 
 def format_id(prefix: str, n, width: int) -> Column:
-    """`prefix` and `n` zero-padded to at least `width` digits; longer numbers are
+    """`prefix` and `n` zero-padded to at least `width` digits; longer numbers are
     kept whole, never truncated."""
     return F.format_string(f"{prefix}%0{width}d", _c(n).cast("long"))
 
 
 def format_kpi(col, places: int = 2) -> Column:
-    """thousands separators and `places` decimals, rounding half up; NULL stays NULL."""
+    """Thousands separators and `places` decimals, rounding half up; NULL stays NULL."""
     return F.format_number(round_half_up(col, places).cast("double"), places)
 
 
 def format_time(col, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """timestamp or date to text."""
+    """Timestamp or date to text."""
     return F.date_format(_c(col), fmt)
 
 
 def shift_minutes(col, minutes) -> Column:
-    """add whole minutes to a timestamp."""
+    """Add whole minutes to a timestamp."""
     return F.timestamp_add("MINUTE", _c(minutes), _c(col))
 
 
 def minutes_between(start, end) -> Column:
-    """whole minutes from `start` to `end`."""
+    """Whole minutes from `start` to `end`."""
     return F.timestamp_diff("MINUTE", _c(start), _c(end))
 
 
 def date_spine(start, end) -> Column:
-    """array of consecutive days from `start` to `end`, both inclusive; explode it."""
+    """Array of consecutive days from `start` to `end`, both inclusive; explode it."""
     return F.sequence(_c(start), _c(end), F.expr("INTERVAL 1 DAY"))
 
 
 def clamp(col, lo, hi) -> Column:
-    """clip to [lo, hi]; NULL stays NULL (greatest/least would skip it)."""
+    """Clip to [lo, hi]; NULL stays NULL (greatest/least would skip it)."""
     c = _c(col)
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
 def discounted_price(price, pct) -> Column:
-    """price × (1 − pct/100) in decimal arithmetic, rounded half up to cents."""
+    """Price × (1 − pct/100) in decimal arithmetic, rounded half up to cents."""
     p = _c(price).cast("decimal(18,2)")
     d = _c(pct).cast("decimal(12,6)")
     return F.round(p * (F.lit(100) - d) * F.lit(0.01).cast("decimal(3,2)"), 2)
 
 
 def replace_where(col, cond, value) -> Column:
-    """F8: `value` where `cond` holds, else the column unchanged."""
+    """`value` where `cond` holds, else the column unchanged."""
     return F.when(cond, value).otherwise(_c(col))

@@ -1,4 +1,4 @@
-"""seeded random draws that depend only on a seed, a tag and a row key.
+"""Seeded random draws that depend only on a seed, a tag and a row key.
 
 `rand(seed)` changes with the partitioning; these draws do not. The uniform is
 `(h + 0.5) / 2^52`, where `h` is the first 13 hexadecimal digits of the MD5 digest of the

@@ -11,12 +11,12 @@ WHISKER = 1.5
 
 
 def catalog_preview(catalog: DataFrame, n: int = 50) -> DataFrame:
-    """T2: the first n catalog rows ordered by product_id, then every other column."""
+    """The first n catalog rows ordered by product_id, then every other column."""
     return catalog.orderBy(*[F.col(c).asc_nulls_first() for c in catalog.columns]).limit(n)
 
 
 def price_distribution(catalog: DataFrame, by: str = "category", value: str = "price_aed") -> DataFrame:
-    """A11: box statistics per group with type-5 quartiles (the box-plot convention).
+    """Box statistics per group with type-5 quartiles (the box-plot convention).
 
     Whiskers are the furthest values within 1.5 IQR of the quartiles. Quartiles are
     exact (see `exact_quantiles`); the whisker pass is one aggregation over the
@@ -52,7 +52,7 @@ def price_distribution(catalog: DataFrame, by: str = "category", value: str = "p
 
 
 def price_outliers(catalog: DataFrame, by: str = "category", value: str = "price_aed") -> DataFrame:
-    """A12: catalog rows priced beyond the 1.5 IQR fences of their group."""
+    """Catalog rows priced beyond the 1.5 IQR fences of their group."""
     stats = price_distribution(catalog, by, value)
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(

@@ -157,7 +157,7 @@ def clean_sales_from_audit(audited: DataFrame) -> DataFrame:
 
 
 def clean_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
-    """C3: one clean row per order_id.
+    """One clean row per order_id.
 
     Unreadable times are set aside (see `quarantined_sales`); of the rest the earliest
     copy of each order is kept; quantity is capped at 12; a price above 1.5 × the base
@@ -202,7 +202,7 @@ def audited_products(products: DataFrame) -> DataFrame:
 
 
 def clean_products(products: DataFrame) -> DataFrame:
-    """C2: repair a missing or above-price unit cost; everything else is unchanged."""
+    """Repair a missing or above-price unit cost; everything else is unchanged."""
     audited = audited_products(products)
     return audited.select(
         *[F.col("new_cost").alias(c) if c == "unit_cost_aed" else F.col(c) for c in products.columns]
@@ -254,7 +254,7 @@ def audited_inventory(snapshot: DataFrame) -> DataFrame:
 
 
 def clean_inventory(snapshot: DataFrame) -> DataFrame:
-    """C4: one row per day, product and store; negative stock becomes 0 and the 9999
+    """One row per day, product and store; negative stock becomes 0 and the 9999
     placeholder becomes the floor of the pair's median valid stock (NULL if none)."""
     return audited_inventory(snapshot).select(
         *[F.col("new_stock").alias(c) if c == "stock_on_hand" else F.col(c) for c in snapshot.columns]

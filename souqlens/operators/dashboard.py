@@ -40,7 +40,7 @@ DASHBOARD_SALES_COLUMNS = [
 
 
 def store_names(stores: DataFrame) -> DataFrame:
-    """store_id, store_name (city, channel and fulfillment joined by single spaces),
+    """Store_id, store_name (city, channel and fulfillment joined by single spaces),
     city and channel."""
     return stores.select(
         "store_id",
@@ -65,7 +65,7 @@ def conform_sales(
     statuses: Sequence[str] = ("Paid",),
     small_products: bool = False,
 ) -> DataFrame:
-    """C5: the dashboard sales table, one row per kept order.
+    """The dashboard sales table, one row per kept order.
 
     Orders with a payment status in `statuses` are enriched with store and product
     attributes. revenue_aed = quantity × unit_price; gross_profit_aed uses the clean unit
@@ -177,23 +177,23 @@ def facet_predicate(sales: DataFrame, flt: SalesFilter, facets: Sequence[str] =
 
 
 def filter_sales(sales: DataFrame, flt: SalesFilter | None = None, all_dated: bool = False) -> DataFrame:
-    """P4 + P5: rows within the date range that match every active choice exactly."""
+    """Rows within the date range that match every active choice exactly."""
     flt = flt or SalesFilter()
     return sales.where(date_predicate(sales, flt, all_dated) & facet_predicate(sales, flt))
 
 
 def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """P3: the wanted columns that exist, in the wanted order."""
+    """The wanted columns that exist, in the wanted order."""
     return df.select(*[c for c in cols if c in df.columns])
 
 
 def with_sale_day(sales: DataFrame) -> DataFrame:
-    """P6: dated rows only, with `day`, the calendar date of sale_date."""
+    """Dated rows only, with `day`, the calendar date of sale_date."""
     return sales.where(F.col("sale_date").isNotNull()).withColumn("day", F.to_date("sale_date"))
 
 
 def sale_date_bounds(sales: DataFrame) -> DataFrame:
-    """A1: first and last sale day, the number of dated rows and whether there is any."""
+    """First and last sale day, the number of dated rows and whether there is any."""
     return sales.agg(
         F.to_date(F.min("sale_date")).alias("first_day"),
         F.to_date(F.max("sale_date")).alias("last_day"),
@@ -224,7 +224,7 @@ def _ranked_options(pairs: DataFrame, facets: Sequence[str]) -> DataFrame:
 
 
 def facet_options(sales: DataFrame) -> DataFrame:
-    """A2: the choices of the store, category and channel filters."""
+    """The choices of the store, category and channel filters."""
     facets = [f for f in FACETS if f in sales.columns]
     pairs = sales.select(
         F.inline(F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value")) for f in facets]))
@@ -233,7 +233,7 @@ def facet_options(sales: DataFrame) -> DataFrame:
 
 
 def cascading_facet_options(sales: DataFrame, flt: SalesFilter | None = None, all_dated: bool = False) -> DataFrame:
-    """A3: store options follow the dates; categories follow dates and store; channels
+    """Store options follow the dates; categories follow dates and store; channels
     follow dates, store and category. One scan emits each row's (facet, value) pairs
     under the filters that precede that facet."""
     flt = flt or SalesFilter()
@@ -253,7 +253,7 @@ def cascading_facet_options(sales: DataFrame, flt: SalesFilter | None = None, al
 
 
 def kpis(sales: DataFrame) -> DataFrame:
-    """A4-A7 in one aggregation: revenue, gross profit, distinct orders and the average
+    """In one aggregation: revenue, gross profit, distinct orders and the average
     discount in percent (NULL when no discount is known)."""
     cols = sales.columns
     revenue = F.coalesce(F.sum("revenue_aed"), F.lit(0.0)) if "revenue_aed" in cols else F.lit(0.0)
@@ -272,27 +272,27 @@ def kpis(sales: DataFrame) -> DataFrame:
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
-    """A4: sum of revenue_aed, 0 when the column is absent or no row matches."""
+    """Sum of revenue_aed, 0 when the column is absent or no row matches."""
     return kpis(sales).select("revenue_aed")
 
 
 def total_gross_profit(sales: DataFrame) -> DataFrame:
-    """A5: sum of gross_profit_aed, 0 when absent or empty."""
+    """Sum of gross_profit_aed, 0 when absent or empty."""
     return kpis(sales).select("gross_profit_aed")
 
 
 def total_orders(sales: DataFrame) -> DataFrame:
-    """A6: distinct non-null sale ids, or the row count without the column."""
+    """Distinct non-null sale ids, or the row count without the column."""
     return kpis(sales).select("orders")
 
 
 def avg_discount(sales: DataFrame) -> DataFrame:
-    """A7: 100 × the unweighted mean discount fraction; NULL when none is known."""
+    """100 × the unweighted mean discount fraction; NULL when none is known."""
     return kpis(sales).select("avg_discount_pct")
 
 
 def kpi_display(kpi_row: DataFrame) -> DataFrame:
-    """the four figures as text with thousands separators."""
+    """The four figures as text with thousands separators."""
     return kpi_row.select(
         format_kpi("revenue_aed", 2).alias("revenue_text"),
         format_kpi("gross_profit_aed", 2).alias("gross_profit_text"),
@@ -302,7 +302,7 @@ def kpi_display(kpi_row: DataFrame) -> DataFrame:
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """A8: revenue per sale day; days without sales have no row."""
+    """Revenue per sale day; days without sales have no row."""
     return (
         with_sale_day(sales)
         .groupBy("day")
@@ -328,7 +328,7 @@ def daily_revenue_with_gaps(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
-    """A9: revenue per non-null category, largest first."""
+    """Revenue per non-null category, largest first."""
     return (
         sales.where(F.col("category").isNotNull())
         .groupBy("category")
@@ -338,7 +338,7 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
-    """T1: the k product names with the highest revenue; ties by name.
+    """The k product names with the highest revenue; ties by name.
 
     Partial sums per name, then a top-k that keeps only k rows per task
     (TakeOrderedAndProject); only k rows are ever numbered.

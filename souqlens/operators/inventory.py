@@ -30,7 +30,7 @@ def latest_stock(clean_snapshot: DataFrame) -> DataFrame:
 
 
 def on_hand_by_store(latest: DataFrame, stores: DataFrame) -> DataFrame:
-    """A13: units on hand per store name from the latest positions, largest first."""
+    """Units on hand per store name from the latest positions, largest first."""
     return (
         latest.join(store_names(stores), "store_id")
         .groupBy("store_name")
@@ -40,7 +40,7 @@ def on_hand_by_store(latest: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def on_hand_share_by_category(latest: DataFrame, products: DataFrame) -> DataFrame:
-    """A10: units per category and each category's share of the non-negative total.
+    """Units per category and each category's share of the non-negative total.
 
     The share's denominator is a window over the per-category totals, a handful of rows
     after the aggregation, never over stock rows.
@@ -76,7 +76,7 @@ def dashboard_inventory(latest: DataFrame, stores: DataFrame, products: DataFram
 
 
 def inventory_preview(inventory: DataFrame, n: int = 30) -> DataFrame:
-    """T2: the first n dashboard inventory rows by store name, product and store."""
+    """The first n dashboard inventory rows by store name, product and store."""
     return inventory.orderBy(
         F.col("store_name").asc_nulls_first(),
         F.col("product_id").asc_nulls_first(),
@@ -85,7 +85,7 @@ def inventory_preview(inventory: DataFrame, n: int = 30) -> DataFrame:
 
 
 def stock_risk(latest: DataFrame, demand: DataFrame) -> DataFrame:
-    """M1: days of cover at mean daily demand and the first risk that holds.
+    """Days of cover at mean daily demand and the first risk that holds.
 
     unknown_stock, out_of_stock, below_reorder_point (stock ≤ reorder point) or
     short_cover (cover shorter than the lead time); NULL when none holds.
