@@ -8,7 +8,7 @@ the fixes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souqlens.functions.columns import (
@@ -19,6 +19,8 @@ from souqlens.functions.columns import (
     parse_order_time,
     round_half_up,
 )
+from souqlens.operators.first_rows import first_rows
+from souqlens.operators.joins import join_null_safe
 from souqlens.operators.quantiles import exact_median
 
 SALES_RAW_COLUMNS = [
@@ -78,24 +80,18 @@ def quarantined_sales(sales_raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_orders(sales_raw: DataFrame) -> DataFrame:
-    """Raw orders with `_ts` and `_copy`, numbered within their order_id.
+def kept_orders(sales_raw: DataFrame) -> DataFrame:
+    """The kept copy of every order id, with `_ts` and `_copies`.
 
-    Copy 1 is the earliest valid time; ties go to the smallest row by the other raw
-    columns in table order (NULL first). Unreadable times sort last and get a NULL
-    `_copy`. One shuffle on order_id; no order has more than a few copies, so no
-    partition is skewed by it.
+    Among the rows with a readable time, the earliest wins; ties go to the smallest row
+    by the other raw columns in table order (NULL first). `_copies` counts the readable
+    rows of the order, so `_copies - 1` rows are dropped as repeats. One shuffle on
+    order_id; an order id with very many rows is split over tasks (see `first_rows`).
     """
-    order = [F.col("_ts").asc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS if c != "order_id"
-    ]
-    n = F.row_number().over(Window.partitionBy("order_id").orderBy(*order))
-    return with_order_ts(sales_raw).withColumn("_copy", F.when(F.col("_ts").isNotNull(), n))
-
-
-def ranked_orders(sales_raw: DataFrame) -> DataFrame:
-    """Rows with a valid order time and their copy number within the order."""
-    return stage_orders(sales_raw).where(F.col("_ts").isNotNull())
+    readable = with_order_ts(sales_raw).where(F.col("_ts").isNotNull())
+    order = [F.col("_ts")] + [F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS[1:]]
+    kept = first_rows(readable, ["order_id"], order, counted=sales_raw.select("order_id"))
+    return kept.select(*SALES_RAW_COLUMNS, "_ts", "_copies")
 
 
 def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
@@ -136,9 +132,7 @@ def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
 
 def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
     """The kept copy of every order with its repairs (see `audit_kept`)."""
-    staged = stage_orders(sales_raw)
-    # the explicit NULL test lets the planner mark the order time as never NULL
-    return audit_kept(staged.where(F.col("_ts").isNotNull() & (F.col("_copy") == 1)), products)
+    return audit_kept(kept_orders(sales_raw), products)
 
 
 def clean_sales_from_audit(audited: DataFrame) -> DataFrame:
@@ -215,39 +209,32 @@ INVENTORY_KEY = ["snapshot_date", "product_id", "store_id"]
 
 
 def audited_inventory(snapshot: DataFrame) -> DataFrame:
-    """One row per (snapshot_date, product_id, store_id) with `_copies`, the stock fix
-    flags and `new_stock`.
-
-    All work is partitioned by (product_id, store_id): the copies of a key and the
-    valid values of a pair meet in the same task after a single shuffle. A pair holds
-    one row per day, so no task holds more than the pair's history.
+    """One row per (snapshot_date, product_id, store_id) with `_copies`, `_stock_issue`
+    and `new_stock`.
+
+    The copies of a key reduce to the one with the smallest stock, then reorder point,
+    then lead time (`first_rows`). The median of a pair's valid stock is a grouped exact
+    median: its buffer holds one count per distinct value, and valid stock has fewer
+    than 9999 values, so even a pair with a third of all rows has a small buffer, and it
+    combines map-side. Only rows that hold the placeholder are joined to the medians.
     """
-    pair = Window.partitionBy("product_id", "store_id")
-    in_order = pair.orderBy(
-        F.col("snapshot_date"),
-        F.col("stock_on_hand").asc_nulls_first(),
-        F.col("reorder_point").asc_nulls_first(),
-        F.col("lead_time_days").asc_nulls_first(),
-    )
-    same_day = pair.orderBy("snapshot_date").rangeBetween(0, 0)
-    copies = (
-        snapshot.withColumn("_prev_day", F.lag("snapshot_date").over(in_order))
-        .withColumn("_copies", F.count(F.lit(1)).over(same_day))
-        .where(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("snapshot_date")))
-    )
+    order = [F.col(c).asc_nulls_first() for c in ("stock_on_hand", "reorder_point", "lead_time_days")]
+    days = first_rows(snapshot, INVENTORY_KEY, order)
     stock = F.col("stock_on_hand")
     valid = (stock >= 0) & (stock < F.lit(STOCK_PLACEHOLDER))
-    with_median = copies.withColumn(
-        "_median", F.median(F.when(valid, stock)).over(pair)
-    )
-    return with_median.select(
+    placeholder = stock >= F.lit(STOCK_PLACEHOLDER)
+    pair = ["product_id", "store_id"]
+    medians = days.where(valid).groupBy(*pair).agg(F.median("stock_on_hand").alias("_median"))
+    repaired = join_null_safe(days.where(placeholder), medians, pair, "left")
+    unchanged = days.where(stock.isNull() | ~placeholder).withColumn("_median", F.lit(None).cast("double"))
+    return repaired.unionByName(unchanged).select(
         *snapshot.columns,
         "_copies",
         F.when(stock < 0, F.lit("negative_stock"))
-        .when(stock >= F.lit(STOCK_PLACEHOLDER), F.lit("extreme_stock"))
+        .when(placeholder, F.lit("extreme_stock"))
         .alias("_stock_issue"),
         F.when(stock < 0, F.lit(0))
-        .when(stock >= F.lit(STOCK_PLACEHOLDER), F.floor(F.col("_median")).cast("int"))
+        .when(placeholder, F.floor(F.col("_median")).cast("int"))
         .otherwise(stock)
         .alias("new_stock"),
     )

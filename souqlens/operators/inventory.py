@@ -18,15 +18,18 @@ LATEST_COLUMNS = ["product_id", "store_id", "snapshot_date", "stock_on_hand", "r
 def latest_stock(clean_snapshot: DataFrame) -> DataFrame:
     """The row with the largest snapshot_date per (product_id, store_id).
 
-    Partitioned by the pair, which the inventory cleaner already shuffled on, so no
-    further exchange is planned.
+    Clean snapshots hold one row per day and pair, so the date alone picks the row, and
+    each value is a `max_by` on the date. All buffers are fixed-width, so this is a hash
+    aggregation that keeps one row per pair and task before the shuffle: a pair with a
+    long history, or with a third of all rows, never sorts in one task. A NULL date ranks
+    below every date.
     """
-    w = Window.partitionBy("product_id", "store_id").orderBy(F.col("snapshot_date").desc())
-    return (
-        clean_snapshot.withColumn("_latest", F.row_number().over(w))
-        .where(F.col("_latest") == 1)
-        .select(*LATEST_COLUMNS)
-    )
+    date = F.col("snapshot_date")
+    rank = F.coalesce(F.unix_date(date).cast("long"), F.lit(-(2**63)).cast("long"))
+    values = LATEST_COLUMNS[3:]
+    return clean_snapshot.groupBy("product_id", "store_id").agg(
+        F.max_by(date, rank).alias("snapshot_date"), *[F.max_by(c, rank).alias(c) for c in values]
+    ).select(*LATEST_COLUMNS)
 
 
 def on_hand_by_store(latest: DataFrame, stores: DataFrame) -> DataFrame:

@@ -18,6 +18,13 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where NULL matches NULL, as groups treat it."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Broadcast hint when the caller proved `df` small; else the planner decides,
     which is a sort-merge join with adaptive skew splitting for large inputs."""

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souqlens.operators.joins import join_null_safe as _join_on
+
 
 def _positions(n: Column, p: float, method: str) -> Column:
     """1-based fractional position of the p-quantile among n sorted values."""
@@ -37,13 +39,6 @@ def _positions(n: Column, p: float, method: str) -> Column:
     return F.least(F.greatest(h, F.lit(1.0)), n.cast("double"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on `keys` where NULL matches NULL, as groups treat it."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _small_quantiles(src: DataFrame, grouped: list[str], value: str, probs: Sequence[float], method: str) -> DataFrame:
     """Quantiles from one sorted array per group; only for inputs of bounded size."""
     v = F.col(value)
@@ -70,6 +65,7 @@ def exact_quantiles(
     buckets: int = 64,
     accuracy: int = 10000,
     small_rows: int = 200_000,
+    proven_small: bool | None = None,
 ) -> DataFrame:
     """Exact quantiles of `value` per group of `keys`.
 
@@ -77,13 +73,17 @@ def exact_quantiles(
     `q0`, `q1`, ... per entry of `probs`, interpolated linearly between neighbours.
     NULL values are ignored; a group with no values has no row. Inputs of at most
     `small_rows` rows take the single-aggregation path; `small_rows=0` always takes
-    the bucketed path.
+    the bucketed path. A caller that already bounded the input (say, by a bounded
+    count of the table it came from, which is cheaper than counting a shuffled result)
+    passes `proven_small` and no count is run here.
     """
     keys = list(keys)
     grouped = keys if keys else ["_all"]
     src = df if keys else df.withColumn("_all", F.lit(0))
     v = F.col(value)
-    if small_rows > 0 and src.limit(small_rows + 1).count() <= small_rows:
+    if proven_small is None:
+        proven_small = small_rows > 0 and src.limit(small_rows + 1).count() <= small_rows
+    if proven_small:
         out = _small_quantiles(src, grouped, value, probs, method)
         return out if keys else out.drop("_all")
 
