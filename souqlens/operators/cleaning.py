@@ -80,8 +80,9 @@ def quarantined_sales(sales_raw: DataFrame) -> DataFrame:
     )
 
 
-def kept_orders(sales_raw: DataFrame) -> DataFrame:
-    """The kept copy of every order id, with `_ts` and `_copies`.
+def kept_orders(sales_raw: DataFrame, with_copies: bool = True) -> DataFrame:
+    """The kept copy of every order id, with `_ts` and (unless `with_copies` is False)
+    `_copies`.
 
     Among the rows with a readable time, the earliest wins; ties go to the smallest row
     by the other raw columns in table order (NULL first). `_copies` counts the readable
@@ -90,8 +91,9 @@ def kept_orders(sales_raw: DataFrame) -> DataFrame:
     """
     readable = with_order_ts(sales_raw).where(F.col("_ts").isNotNull())
     order = [F.col("_ts")] + [F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS[1:]]
-    kept = first_rows(readable, ["order_id"], order, counted=sales_raw.select("order_id"))
-    return kept.select(*SALES_RAW_COLUMNS, "_ts", "_copies")
+    copies = "_copies" if with_copies else None
+    kept = first_rows(readable, ["order_id"], order, copies=copies, counted=sales_raw.select("order_id"))
+    return kept.select(*SALES_RAW_COLUMNS, "_ts", *([copies] if copies else []))
 
 
 def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
 
 def audited_sales(sales_raw: DataFrame, products: DataFrame) -> DataFrame:
     """The kept copy of every order with its repairs (see `audit_kept`)."""
-    return audit_kept(kept_orders(sales_raw), products)
+    return audit_kept(kept_orders(sales_raw, with_copies=False), products)
 
 
 def clean_sales_from_audit(audited: DataFrame) -> DataFrame:

@@ -15,6 +15,13 @@ HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
+def _is_first(rank: str) -> Column:
+    """`rank` is 1, written so that the optimizer does not add a per-key limit before
+    the shuffle: that limit sorts every input split once more, which pays only when a
+    key repeats many times, and such keys are split here instead."""
+    return (F.col(rank) - F.lit(1)) == F.lit(0)
+
+
 def hot_keys(
     df: DataFrame,
     key: Sequence[str],
@@ -55,13 +62,14 @@ def first_rows(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    copies: str = "_copies",
+    copies: str | None = "_copies",
     counted: DataFrame | None = None,
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """One row per `key` (NULL is a key value, as in grouping): the first by `order`,
-    with `copies`, the number of rows the key has.
+    with `copies`, the number of rows the key has (left out when `copies` is None,
+    which saves a second pass over each key).
 
     A window over the key sorts each key in one task: one shuffle and one sort, the
     cheapest plan while every key is small. A key holding a third of all rows would
@@ -80,12 +88,11 @@ def first_rows(
     hot = hot_keys(counted if counted is not None else df, key, hot_rows, max_hot_keys)
     if hot is None:
         w = Window.partitionBy(*key)
-        return (
-            df.withColumn("_rn", F.row_number().over(w.orderBy(*order)))
-            .withColumn(copies, F.count(F.lit(1)).over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn")
-        )
+        ranked = df.withColumn("_rn", F.row_number().over(w.orderBy(*order)))
+        if copies is not None:
+            ranked = ranked.withColumn(copies, F.count(F.lit(1)).over(w))
+        return ranked.where(_is_first("_rn")).drop("_rn")
+    counted_as = copies or "_copies"
     salted = join_null_safe(df, hot, key, "left").withColumn(
         "_salt",
         F.when(
@@ -96,8 +103,8 @@ def first_rows(
     w = Window.partitionBy(*key, "_salt")
     firsts = (
         salted.withColumn("_rn", F.row_number().over(w.orderBy(*order)))
-        .withColumn(copies, F.count(F.lit(1)).over(w))
-        .where(F.col("_rn") == 1)
+        .withColumn(counted_as, F.count(F.lit(1)).over(w))
+        .where(_is_first("_rn"))
         .drop("_rn")
     )
     cold = firsts.where(F.col("_salts").isNull())
@@ -105,8 +112,9 @@ def first_rows(
     merged = (
         firsts.where(F.col("_salts").isNotNull())
         .withColumn("_rn", F.row_number().over(by_key.orderBy(*order)))
-        .withColumn(copies, F.sum(copies).over(by_key))
+        .withColumn(counted_as, F.sum(counted_as).over(by_key))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
-    return cold.unionByName(merged).drop("_salt", "_salts")
+    out = cold.unionByName(merged).drop("_salt", "_salts")
+    return out if copies is not None else out.drop(counted_as)
