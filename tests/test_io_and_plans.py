@@ -84,3 +84,11 @@ def test_dimension_filters_reach_the_scan(spark, sf001):
 def test_dashboard_kpis_scan_sales_once(spark, sf001):
     plan = _plan(dashboard_jobs.dashboard_kpis(spark, sf001))
     assert plan.count("sales_raw.parquet") == 1
+
+
+def test_clean_sales_sorts_orders_once(spark, sf001):
+    # with no hot order id, keeping the first copy is one shuffle and one sort, and no
+    # per-key limit adds a second sort before the shuffle
+    plan = _plan(quality_jobs.clean_sales(spark, sf001).select("order_id"))
+    assert "WindowGroupLimit" not in plan
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
