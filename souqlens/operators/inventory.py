@@ -137,3 +137,32 @@ def stock_alerts(snapshot: DataFrame) -> DataFrame:
         .select("snapshot_date", "product_id", "store_id", stock.alias("stock_on_hand"), "reorder_point")
         .dropDuplicates(["snapshot_date", "product_id", "store_id"])
     )
+
+
+def stock_turnover(clean_sales: DataFrame, clean_snapshot: DataFrame, statuses: tuple[str, ...] = ("Paid",)) -> DataFrame:
+    """Units sold over mean stock on hand, per product and store with stock snapshots.
+
+    A high turnover means stock moves fast and needs frequent reorders; a low one means
+    capital sits on the shelf. Units sold count clean orders of the given payment
+    statuses over all days (0 when the pair sold nothing); the mean stock is over the
+    pair's clean snapshots with a known count. Turnover is NULL when the mean stock is
+    not positive. Both sides are aggregated per pair (map-side combined) before the
+    join, so the join meets one row per pair on each side.
+    """
+    pair = ["product_id", "store_id"]
+    sold = (
+        clean_sales.where(F.col("payment_status").isin(list(statuses)))
+        .groupBy(*pair)
+        .agg(F.sum("qty").cast("long").alias("_sold"))
+    )
+    stock = clean_snapshot.groupBy(*pair).agg(
+        F.count("stock_on_hand").alias("snapshot_days"), F.avg("stock_on_hand").alias("mean_stock")
+    )
+    units = F.coalesce(F.col("_sold"), F.lit(0).cast("long"))
+    return stock.join(sold, pair, "left").select(
+        *pair,
+        "snapshot_days",
+        "mean_stock",
+        units.alias("units_sold"),
+        F.when(F.col("mean_stock") > 0, units / F.col("mean_stock")).alias("turnover"),
+    )

@@ -38,3 +38,8 @@ def inventory_preview(spark: SparkSession, folder: str, n: int = 30) -> DataFram
 def stock_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """Days of cover and stock risk per product and store."""
     return inv.stock_risk(common.latest_stock(spark, folder), common.daily_demand(spark, folder))
+
+
+def stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold over mean stock per product and store."""
+    return inv.stock_turnover(common.clean_sales(spark, folder), common.clean_inventory(spark, folder))
