@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
-from souqlens.llm import language, packing, quality, secrets
+from souqlens.llm import language, near_copies, packing, quality, secrets
 from souqlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -76,3 +76,8 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.sort_array(F.concat("known", "random"))).alias("spans"),
         F.size("random").cast("long").alias("n_random"),
     )
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"))
