@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
-from souqlens.llm import language, near_copies, packing, quality, secrets
+from souqlens.llm import language, near_copies, packing, quality, repeats, secrets
 from souqlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -81,3 +81,12 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of passages that the corpus repeats."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -15,7 +15,7 @@ hub's component look for partners.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souqlens.llm.common import stored, text_of
+from souqlens.llm.hashing import BASE, Substrings, mixed, text_groups
 
 WORDS = 5
 HASHES = 128
@@ -33,27 +34,7 @@ SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-TEXTS_AT_ONCE = 1_000_000
-
-_draw = np.random.default_rng(20251)
-BYTE_VALUES = _draw.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FACTORS = _draw.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(BASE, -1, 2**64)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spreads the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@cache
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+FACTORS = np.random.default_rng(20252).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -62,13 +43,10 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     A shingle is five words in a row, or all words of a text that has fewer.
     """
     joined = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
-    size = 1 << max(16, int(len(joined)).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[LOWER[joined]] * _powers(BASE, size)[:len(joined)]))
     space = SPACES[joined]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    # The sum over a word is shifted back by its start, so equal words have equal hashes.
-    words = mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    words = Substrings(LOWER[joined]).hashes(starts, ends, ends - starts)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     first = np.searchsorted(starts, np.append(0, text_ends))
     grams = np.zeros(max(0, len(words) - WORDS + 1), dtype=np.uint64)
@@ -91,19 +69,6 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of rows whose texts fit in memory together, as (first row, texts)."""
-    first, size, texts = 0, 0, []
-    for row, text in enumerate(batch.column("text")):
-        texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
-        size += len(texts[-1])
-        if size >= TEXTS_AT_ONCE:
-            yield first, texts
-            first, size, texts = row + 1, 0, []
-    if texts:
-        yield first, texts
-
-
 def set_name(shingles: np.ndarray) -> bytes | None:
     """Equal for equal sets, and None for an empty one."""
     if not len(shingles):
@@ -116,7 +81,7 @@ def signed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _text_groups(batch):
+            for first, texts in text_groups(batch):
                 sets = list(shingle_sets(texts))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -138,7 +103,7 @@ def full_sets(texts: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, group in _text_groups(batch):
+            for _, group in text_groups(batch):
                 sets = list(shingle_sets(group))
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 values = pa.array(np.concatenate(sets).view(np.int64))
