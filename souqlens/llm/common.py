@@ -41,3 +41,37 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# A filter has 64-bit words; a hash sets two bits of one word.
+FILTER_WORDS = 1 << 18
+
+
+def filter_word(hashed: Column, words: int) -> Column:
+    return F.pmod(hashed, F.lit(words))
+
+
+def filter_bits(hashed: Column) -> Column:
+    """The two bit numbers of a hash."""
+    return F.array(*[F.shiftrightunsigned(hashed, n).bitwiseAND(F.lit(63)).cast("int") for n in (52, 58)])
+
+
+def filter_mask(hashed: Column) -> Column:
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, filter_bits(hashed)[n]) for n in (0, 1))
+    return first.bitwiseOR(second)
+
+
+def split_by_keys(df: DataFrame, key: str, keys: DataFrame, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Rows whose `key` (a long hash) may be in `keys`, and rows whose key is not.
+
+    The keys are summed up in a filter of at most 16 bytes times `words`, which is
+    broadcast, so that rows without a partner need not be shuffled. With very many keys
+    more rows land in the first part; the second never holds a key of `keys`.
+    """
+    hashed = F.xxhash64("hash")
+    bits = keys.select(F.col(key).alias("hash")).groupBy(filter_word(hashed, words).alias("filter_word")).agg(F.bit_or(filter_mask(hashed)).alias("filter_bits"))
+    own = F.xxhash64(key)
+    tested = df.withColumn("filter_word", filter_word(own, words)).join(F.broadcast(bits), "filter_word", "left")
+    found = F.coalesce(F.col("filter_bits").bitwiseAND(filter_mask(own)) == filter_mask(own), F.lit(False))
+    return tuple(tested.where(part).drop("filter_word", "filter_bits") for part in (found, ~found))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import SPACE, stored, text_of
+from souqlens.llm.common import FILTER_WORDS, SPACE, filter_bits, filter_mask, filter_word, stored, text_of
 
 
 def normalised(text: Column) -> Column:
@@ -20,7 +20,7 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text, SPACE + r"{2,}|[\x09-\x0D]", " ")
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_words: int = 1 << 18) -> DataFrame:
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_words: int = FILTER_WORDS) -> DataFrame:
     """One row per document with its group of equal texts.
 
     Texts are equal when they are identical after every run of white space is replaced by
@@ -39,16 +39,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = stored(docs.select(F.col(id_col).alias("id"), digest.alias("digest")), "text-digests")
 
     hashed = rows.withColumn("hash", F.xxhash64("digest"))
-    word = F.pmod("hash", F.lit(filter_words))
-    bits = [F.shiftrightunsigned("hash", n).bitwiseAND(F.lit(63)).cast("int") for n in (52, 58)]
+    word, bits, mask = filter_word(F.col("hash"), filter_words), filter_bits(F.col("hash")), filter_mask(F.col("hash"))
     twice = (
-        hashed.select(word.alias("word"), F.explode(F.array_distinct(F.array(*bits))).alias("bit"))
+        hashed.select(word.alias("word"), F.explode(F.array_distinct(bits)).alias("bit"))
         .groupBy("word", "bit").count().where("count > 1")
         .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("twice"))
     )
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits[0]).bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), bits[1])
-    )
     tested = hashed.withColumn("word", word).withColumn("mask", mask).join(F.broadcast(twice), "word", "left")
     repeated = F.coalesce(F.col("twice").bitwiseAND(F.col("mask")) == F.col("mask"), F.lit(False))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
-from souqlens.llm import language, near_copies, packing, quality, repeats, secrets
+from souqlens.llm import language, lines, near_copies, packing, quality, repeats, secrets
 from souqlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -90,3 +90,8 @@ def repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that no earlier line resembles."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
