@@ -26,14 +26,6 @@ def bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fresh_name(df: DataFrame, name: str) -> str:
-    """`name`, with underscores in front until no column of `df` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = "_" + name
-    return name
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to the shared folder and read back: later steps neither recompute it
     nor depend on any executor that made it."""

@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
-from souqlens.llm import language, lines, near_copies, packing, quality, repeats, secrets
+from souqlens.llm import language, lines, mixing, near_copies, packing, quality, repeats, secrets, shards
+from souqlens.session import new_work_dir
 from souqlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+# Weights of the languages in the mix, in both domains; other languages and all sources
+# keep the proportions they have.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+LONG_FORM_WORDS = 1000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -95,3 +100,24 @@ def repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lines that no earlier line resembles."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def mixed(docs: DataFrame, epoch_col: str | None = "epoch") -> DataFrame:
+    """The documents in the target weights of their languages; none is lost.
+
+    The tree is domain (long or short texts), language and source.
+    """
+    domain = F.when(mixing.n_tokens() >= LONG_FORM_WORDS, "long").otherwise("short")
+    weights = {(domain, lang): w for domain in ("long", "short") for lang, w in LANGUAGE_WEIGHTS.items()}
+    return mixing.mix(docs, [domain, "lang", "source"], weights, epoch_col=epoch_col)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents of the folder, mixed."""
+    return mixed(read_table(spark, folder, "documents"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of shard files with all documents' token ids in training order."""
+    out = new_work_dir(spark, "token-shards")
+    return shards.write_shards(read_table(spark, folder, "documents"), out if "://" in out else f"file://{out}", vocabulary_path())

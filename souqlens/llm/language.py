@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import fresh_name
-
 UNKNOWN = "und"
 # Long texts are compressed in blocks: within a long stretch a text teaches the compressor
 # more about itself than the dictionary does.
@@ -114,7 +112,6 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: fl
 
 def keep_identified(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.003, text_col: str = "text") -> DataFrame:
     """The documents whose language is clear, with all their columns as they were."""
-    place = fresh_name(docs, "row_columns")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(place), F.col(text_col).alias("text"))
-    found = identify_language(whole, samples, min_margin, id_col=place)
-    return found.where("accepted").select(f"{place}.*")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    found = identify_language(whole, samples, min_margin, id_col="row", text_col="text")
+    return found.where("accepted").select("row.*")

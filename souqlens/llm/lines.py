@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import bind, fresh_name, split_by_keys, stored, text_of, words_of
+from souqlens.llm.common import bind, split_by_keys, stored, text_of, words_of
 
 WORDS = 5
 # Shingles are counted in this many groups; the order by count only decides how many
@@ -92,8 +92,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_i
     columns are returned as they were, but for the text. A missing text stays missing.
     Rows equal in id and text cannot be put in order and are treated alike.
     """
-    whole, key = fresh_name(docs, "row_columns"), fresh_name(docs, "row_key")
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(whole), F.xxhash64(F.col(id_col), F.col(text_col)).alias(key))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
     texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     lines = stored(lines_of(texts), "lines")
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
@@ -102,11 +101,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_i
     near = near_repeats(lines, firsts, percent)
     gone = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near")
     gone = lines.select("key", "at", "line", F.col("place").alias("own")).join(gone, "line").where("near or own != place")
-    gone = stored(gone.groupBy(F.col("key").alias(key)).agg(F.array_distinct(F.collect_list("at")).alias("gone")), "removed-lines")
+    gone = stored(gone.groupBy("key").agg(F.array_distinct(F.collect_list("at")).alias("gone")), "removed-lines")
 
-    touched, untouched = split_by_keys(keyed, key, gone.select(key))
-    text = F.col(f"{whole}.`{text_col}`")
+    touched, untouched = split_by_keys(keyed, "key", gone.select("key"))
+    text = F.col(f"row.`{text_col}`")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    cut = touched.join(gone, key, "left").select(F.when(F.col("gone").isNull(), text).otherwise(left).alias("cut"), whole)
-    columns = [F.col("cut").alias(c) if c == text_col else F.col(f"{whole}.`{c}`").alias(c) for c in docs.columns]
-    return cut.select(*columns).unionByName(untouched.select(f"{whole}.*"))
+    cut = touched.join(gone, "key", "left").select(F.when(F.col("gone").isNull(), text).otherwise(left).alias("cut"), "row")
+    columns = [F.col("cut").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    return cut.select(*columns).unionByName(untouched.select("row.*"))

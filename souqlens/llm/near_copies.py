@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import stored, text_of
+from souqlens.llm.common import split_by_keys, stored, text_of
 from souqlens.llm.hashing import BASE, Substrings, mixed, text_groups
 
 WORDS = 5
@@ -256,3 +256,15 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
     return named.join(least, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, less all but the first of each group of near
+    copies. Rows of one id are told apart by their text; rows equal in both stay together."""
+    key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("key")
+    own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), key)
+    found = near_copies(docs.select(own.alias("id"), F.col(text_col).alias("text")), percent, id_col="id", text_col="text")
+    dropped = stored(found.where("not kept").select("id.key"), "dropped-copies")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key)
+    maybe, sure = split_by_keys(rows, "key", dropped)
+    return maybe.join(dropped, "key", "left_anti").select("row.*").unionByName(sure.select("row.*"))
