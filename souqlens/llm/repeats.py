@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import stored, text_of
+from souqlens.llm.common import split_by_keys, stored, text_of
 from souqlens.llm.hashing import Substrings, text_groups
 
 PLACE_BITS = np.uint64(31)
@@ -139,9 +139,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         .select("key", "first", "count", (F.col("copies") > 1).alias("repeated"), (F.col("mixed") & (F.col("n") == 1)).alias("split"))
     )
     graded = stored(graded.where("repeated or split"), "runs")
+    touched, untouched = split_by_keys(keyed, "key", graded.select("key"))
 
     parts = graded.where("split").groupBy("key").agg(F.collect_list(F.struct("first", "count", "repeated")).alias("parts"))
-    strings = _single_strings(keyed.join(parts, "key"), length)
+    strings = _single_strings(touched.join(parts, "key"), length)
     again = strings.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("string"))).where("copies > 1 and key is not null")
     # Strings of one run overlap, so the outer ones cover all between them.
     edges = again.groupBy("key", "first").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"))
@@ -162,6 +163,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())], names=["id", "n_bytes", "removed", "kept_bytes"])
 
-    joined = keyed.join(covers, "key", "left").select("id", "text", "covers")
-    result = joined.mapInArrow(cut, f"id {kind}, n_bytes long, removed array<struct<start:int,end:int>>, kept_bytes binary")
+    joined = touched.join(covers, "key", "left").select("id", "text", "covers")
+    whole = untouched.select("id", "text", F.lit(None).cast(covers.schema["covers"].dataType).alias("covers"))
+    result = joined.unionByName(whole).mapInArrow(cut, f"id {kind}, n_bytes long, removed array<struct<start:int,end:int>>, kept_bytes binary")
     return result.withColumnRenamed("id", id_col)
