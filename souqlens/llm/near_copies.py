@@ -165,8 +165,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(verify, "a binary, b binary")
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`set_id` and `component`, the least `set_id` it is connected with.
+def components(links: DataFrame) -> DataFrame:
+    """`set_id` and `component`, the least `set_id` it is connected with, for all ends of links.
 
     Labels spread along links and then jump to the label of their label, so the number
     of rounds grows with the logarithm of the longest chain; ends when no label changes.
@@ -181,8 +181,16 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         jumped = stored(spread.join(ahead, "component").select("set_id", "old", F.col("next").alias("component")), "labels")
         labels = jumped.select("set_id", "component")
         if jumped.where("old != component").isEmpty():
-            break
-    return nodes.select("set_id").join(labels, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"))
+            return labels
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` (`set_id`, `component`) after joining the components that links connect."""
+    for end in "ab":
+        links = links.join(groups.select(F.col("set_id").alias(end), F.col("component").alias(f"group_{end}")), end)
+    apart = links.where("group_a != group_b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    larger = components(apart).select(F.col("set_id").alias("component"), F.col("component").alias("larger"))
+    return stored(groups.join(larger, "component", "left").select("set_id", F.coalesce("larger", "component").alias("component")), "components")
 
 
 def bands(signature: Column) -> Column:
@@ -239,20 +247,29 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
             ends = ends.join(able.select(F.col("set_id").alias(end), F.col("signature").alias(f"sig_{end}")), end)
         return stored(confirmed(likely(ends, percent / 100, miss), sets, percent), "links")
 
-    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "m"))["m"].alias("hub"))
+    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "m")).alias("top")).select("band", F.col("top.weight").alias("hub_weight"), F.col("top.m").alias("hub"))
     near_hub = members.join(hubs, "band").where((F.col("m.set_id") != F.col("hub.set_id")) & possible(F.col("m"), F.col("hub")))
-    links = linked(near_hub.select(F.col("m.set_id").alias("a"), F.col("hub.set_id").alias("b")))
-    groups = stored(components(able, links), "components")
+    near_hub = stored(near_hub.select(F.col("m.set_id").alias("a"), F.col("hub.set_id").alias("b"), "hub_weight").distinct(), "hub-pairs")
+
+    # One hub each connects most of a large group; the other hubs and then all members of a
+    # bucket are only tried between components that are still apart.
+    groups = able.select("set_id", F.col("set_id").alias("component"))
+    best = near_hub.groupBy("a").agg(F.max(F.struct("hub_weight", "b"))["b"].alias("b"))
+    groups = merged(groups, linked(best))
+    ends = near_hub.select("a", "b")
+    for end in "ab":
+        ends = ends.join(groups.select(F.col("set_id").alias(end), F.col("component").alias(f"group_{end}")), end)
+    groups = merged(groups, linked(ends.where("group_a != group_b")))
 
     hub_groups = hubs.select("band", F.col("hub.set_id").alias("set_id")).join(groups, "set_id").select("band", F.col("component").alias("hub_component"))
     grouped = members.select("band", "m", F.col("m.set_id").alias("set_id")).join(groups, "set_id").select("band", "m", "component")
     apart = grouped.join(hub_groups, "band").where("component != hub_component").select("band", F.col("m").alias("other"), F.col("component").alias("other_component"))
     rest = grouped.join(apart, (grouped["band"] == apart["band"]) & (F.col("component") != F.col("other_component")) & possible(F.col("m"), F.col("other")))
-    more = linked(rest.select(F.col("m.set_id").alias("a"), F.col("other.set_id").alias("b")))
-    groups = stored(components(able, links.unionByName(more)), "components")
+    groups = merged(groups, linked(rest.select(F.col("m.set_id").alias("a"), F.col("other.set_id").alias("b"))))
 
     named = rows.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     least = named.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
+    least = stored(least, "first-ids")
     return named.join(least, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
