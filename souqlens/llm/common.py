@@ -21,6 +21,15 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
 
 
+def windows_of(words: Column, size: int, hashed) -> Column:
+    """`hashed` of every `size` words in a row; there must be that many."""
+    # Words are hashed once and then read by their place, as taking a slice of an array
+    # copies all of it.
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
+        F.sequence(F.lit(0), F.size(h) - size), lambda i: hashed(*[F.get(h, i + k) for k in range(size)]),
+    ))
+
+
 def bind(value: Column, use) -> Column:
     """`use(value)` with `value` computed once, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import bind, split_by_keys, stored, text_of, words_of
+from souqlens.llm.common import bind, split_by_keys, stored, text_of, windows_of, words_of
 
 WORDS = 5
 # Shingles are counted in this many groups; the order by count only decides how many
@@ -21,18 +21,18 @@ COUNTERS = 1 << 16
 
 def shingles(words: Column) -> Column:
     """The set of hashed shingles; a line of fewer words is one shingle."""
-    several = F.transform(F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.hash(F.slice(words, i + 1, WORDS)))
-    return F.array_distinct(F.when(F.size(words) >= WORDS, several).otherwise(F.array(F.hash(words))))
+    return F.array_distinct(F.when(F.size(words) >= WORDS, windows_of(words, WORDS, F.hash)).otherwise(F.array(F.hash(words))))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """Lines with a word: `key` of the document, `place` in the corpus, `at` in the
     document, `line` (equal for equal words in a row) and its `shingles`."""
     lines = docs.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    words = lines.select("key", "id", "at", words_of(F.col("text")).alias("words"))
-    made = bind(F.col("words"), lambda w: F.struct(F.size(w).alias("n"), F.xxhash64(w).alias("line"), F.when(F.size(w) > 0, shingles(w)).alias("shingles")))
+    # Blank lines go before anything is computed from the words.
+    words = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("key", "id", "at", words_of(F.col("text")).alias("words"))
+    made = bind(F.col("words"), lambda w: F.struct(F.xxhash64(w).alias("line"), shingles(w).alias("shingles")))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "at")
-    return words.select("key", "at", place.alias("place"), made.alias("m")).where("m.n > 0").select("key", "at", "place", "m.line", "m.shingles")
+    return words.select("key", "at", place.alias("place"), made.alias("m")).select("key", "at", "place", "m.line", "m.shingles")
 
 
 def rarity_order(lines: DataFrame) -> Column:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import SPACE, bind, text_of, words_of
+from souqlens.llm.common import SPACE, bind, text_of, windows_of, words_of
 
 WINDOW = 8
 FEATURES = ["n_words", "word_length", "symbol_share", "dup_line_share", "repeat_share", "digit_share"]
@@ -38,7 +38,7 @@ Rule = tuple[Condition, ...]
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of eight words that the text holds twice or more."""
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW)))
+    hashes = windows_of(words, WINDOW, F.xxhash64)
 
     def covered(ordered: Column) -> Column:
         same = lambda k, x: F.coalesce(F.get(ordered, k)["hash"] == x["hash"], F.lit(False))

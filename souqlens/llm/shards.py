@@ -55,11 +55,14 @@ def sequences(docs: DataFrame, vocabulary: str, length: int, end_id: int, text_c
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        pack = zstandard.ZstdCompressor(level=1).compress
         part, number, rest = TaskContext.get().partitionId(), 0, np.empty(0, dtype="<u2")
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal number
-            found = [zlib.compress(s.tobytes(), 1) for s in ids.reshape(-1, length)]
+            found = [pack(s.tobytes()) for s in ids.reshape(-1, length)]
             number += len(found)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(found), pa.int32()), pa.array(range(number - len(found), number), pa.int64()), pa.array(found, pa.binary())],
@@ -111,8 +114,10 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 20
     placed = numbered.mapInArrow(place, "shard long, place long, ids binary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
         from pyarrow import fs
 
+        unpack = zstandard.ZstdDecompressor().decompress
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         shard, stream, size, check, first = None, None, 0, 0, 0
@@ -132,7 +137,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 20
                     shard, size, check, first = number, 0, 0, at
                     unfinished = f"{root}/unfinished-{uuid.uuid4().hex}"
                     stream = store.open_output_stream(unfinished)
-                data = zlib.decompress(ids)
+                data = unpack(ids)
                 stream.write(data)
                 size, check = size + len(data), zlib.crc32(data, check)
         if stream:
