@@ -1,0 +1,56 @@
+"""An append-only log of batches, the base of the books that streams and loaders feed."""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def batch_fingerprint(batch: DataFrame) -> str:
+    """A content id for a batch: row count and an order-free sum of row hashes."""
+    row = batch.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in batch.columns]).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def stream_batch_id(spark: SparkSession, batch_id: int) -> str:
+    """An id for a micro-batch, to be called inside foreachBatch. It holds the id that the
+    checkpoint gives the stream, so another checkpoint never repeats it."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+class BatchLog:
+    """Rows of one schema, written once per batch under the batch's id.
+
+    A batch written again after a failure replaces exactly its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def append(self, batch: DataFrame, batch_id: str | int | None = None) -> bool:
+        """Adds a batch; False when it was already there. Without an id, the rows name it."""
+        path = f"{self.root}/batch={batch_fingerprint(batch) if batch_id is None else batch_id}"
+        if _exists(self.spark, f"{path}/_SUCCESS"):
+            return False
+        batch.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        return True
+
+    def rows(self) -> DataFrame:
+        if not _exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
