@@ -1,5 +1,3 @@
--- the log is read back from headered CSV, where an empty field means a missing value,
--- so empty text reads back as NULL
 WITH flagged AS (
   SELECT a.*,
     a.product_id IS NULL OR a.product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) AS unknown_product,
@@ -38,6 +36,5 @@ rows AS (
   UNION ALL
   SELECT 'inventory_snapshot', concat_ws('|', CAST(snapshot_date AS VARCHAR), product_id, store_id), '*', 'repeated_row', NULL, NULL, 'drop'
   FROM inventory_audited, range(1, copies) t(i) WHERE copies > 1)
-SELECT table_name, nullif(record_key, '') AS record_key, column_name, issue_type,
-  nullif(old_value, '') AS old_value, nullif(new_value, '') AS new_value, action
+SELECT table_name, record_key, column_name, issue_type, old_value, new_value, action
 FROM rows

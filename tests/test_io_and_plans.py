@@ -10,14 +10,17 @@ from pyspark.sql import types as T
 
 from souqlens import schemas
 from souqlens.plans import catalog_jobs, common, dashboard_jobs, quality_jobs
+from souqlens.plans.pipeline_jobs import enrich_sales
 from souqlens.sources.files import read_csv, read_first_existing, write_tables
 
 
 def test_csv_round_trip_keeps_text(spark):
-    # made-up catalog rows with quotes, commas, accents, an en dash and lost zeros
+    # made-up catalog rows with quotes, commas, accents, an en dash, lost zeros, line breaks
+    # and empty text
     rows = [
         ("P1", "0012345", 'Sahra "Gold", 1L', "Lumière – d'or & co", None),
         ("P2", "0000001", "  spaced  ", "plain", "x"),
+        ("P3", "", "two\nlines", "", None),
     ]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["product_id", "barcode", "product", "brand", "item"]])
     df = spark.createDataFrame(rows, schema)
@@ -27,6 +30,12 @@ def test_csv_round_trip_keeps_text(spark):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_repeated_catalog_ids_keep_one_row_per_sale(spark):
+    sales = spark.createDataFrame([("A", "P1"), ("B", "P2"), ("C", "P9")], "sale_id string, product_id string")
+    catalog = spark.createDataFrame([("P1", "b"), ("P1", "a"), ("P2", "c")], "product_id string, brand string")
+    assert sorted(map(tuple, enrich_sales(sales, catalog).collect())) == [("A", "P1", "a"), ("B", "P2", "c"), ("C", "P9", None)]
+
+
 def test_csv_typed_columns_and_bad_values(spark):
     out = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(out, "s.csv"), "w") as fh:
