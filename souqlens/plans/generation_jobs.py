@@ -71,11 +71,9 @@ def _order_count(spark: SparkSession, folder: str) -> int:
     return common.raw(spark, folder, "sales_raw").select("order_id").distinct().count()
 
 
-def generate_sales_raw(spark: SparkSession, folder: str, n_orders: int | None = None, seed: int = 42) -> DataFrame:
-    """Defect-free orders over the given products and stores; by default as many
-    orders as the given feed has distinct order ids."""
-    n = n_orders if n_orders is not None else _order_count(spark, folder)
-    return generate.generate_sales_raw(common.raw(spark, folder, "products"), common.raw(spark, folder, "stores"), n, seed)
+def generate_sales_raw(spark: SparkSession, folder: str, n_orders: int = 30000, seed: int = 42) -> DataFrame:
+    """Defect-free orders over the given products and stores."""
+    return generate.generate_sales_raw(common.raw(spark, folder, "products"), common.raw(spark, folder, "stores"), n_orders, seed)
 
 
 def generate_inventory_snapshot(spark: SparkSession, folder: str, days: int = 30, seed: int = 42) -> DataFrame:
@@ -109,11 +107,7 @@ def build_raw_dataset(
 
 
 def write_raw_dataset(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write the raw tables, one folder each, replacing earlier output.
-
-    Products are written first and read back, so the orders and snapshots that are
-    generated from them see the written table instead of recomputing it.
-    """
+    """Write the raw tables, one folder each, replacing earlier output."""
     return write_tables(tables, out_dir, fmt)
 
 
