@@ -105,7 +105,7 @@ def validate_barcodes(catalog: DataFrame) -> DataFrame:
     """
     pairs = catalog.select("product_id", "barcode").distinct()
     code = F.col("barcode")
-    is_digits = code.rlike("^[0-9]{1,13}$")
+    is_digits = code.rlike(r"^[0-9]{1,13}\z")
     padded = F.when(is_digits, F.lpad(code, 13, "0"))
     digits = F.transform(F.split(F.substring(padded, 1, 12), ""), lambda d: d.cast("int"))
     weighted = F.aggregate(
