@@ -31,21 +31,22 @@ def language_samples(labelled: DataFrame, lang_col: str = "lang", text_col: str
     used. The number of languages must be small enough for one process. The most frequent
     language comes first.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.col(text_col) != ""))
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    usable = rows.where("lang is not null and id is not null and text != ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
-        usable.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"))
+        usable.select("lang", "id")
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
         .select("id").distinct()
     )
     share = sample_bytes // docs_per_language
     rows = (
-        usable.join(F.broadcast(chosen), F.col(id_col) == F.col("id"), "left_semi")
-        .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("place"), F.substring(text_col, 1, share).alias("text"))
+        usable.join(F.broadcast(chosen), "id", "left_semi")
+        .select("lang", F.xxhash64("id").alias("place"), F.substring("text", 1, share).alias("text"))
         .collect()
     )
-    counts = usable.groupBy(lang_col).count().collect()
-    samples: dict[str, list[str]] = {lang: [] for _, lang in sorted((-row["count"], row[lang_col]) for row in counts)}
+    counts = usable.groupBy("lang").count().collect()
+    samples: dict[str, list[str]] = {lang: [] for _, lang in sorted((-row["count"], row["lang"]) for row in counts)}
     for row in sorted(rows):
         samples[row["lang"]].append(row["text"].lower())
     return {lang: "\n".join(texts).encode() for lang, texts in samples.items()}

@@ -69,8 +69,9 @@ def labelled_strings(docs: DataFrame, max_docs: int = 50_000, id_col: str = "doc
     words of eight letters or more. They come from at most `max_docs` documents, the first
     in the order of a hash of their id.
     """
-    ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_docs)
-    texts = docs.join(F.broadcast(ids), F.col(id_col) == F.col("id"), "left_semi").select(text_of(text_col).alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    ids = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_docs)
+    texts = rows.join(F.broadcast(ids), "id", "left_semi").select("text")
     values = F.filter(F.transform(known_formats(F.col("text")), lambda s: s["value"]), lambda v: v.rlike("[0-9]"))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{8,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
     samples = F.concat(
