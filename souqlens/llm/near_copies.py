@@ -249,17 +249,10 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
 
     hubs = members.groupBy("band").agg(F.max(F.struct("weight", "m")).alias("top")).select("band", F.col("top.weight").alias("hub_weight"), F.col("top.m").alias("hub"))
     near_hub = members.join(hubs, "band").where((F.col("m.set_id") != F.col("hub.set_id")) & possible(F.col("m"), F.col("hub")))
-    near_hub = stored(near_hub.select(F.col("m.set_id").alias("a"), F.col("hub.set_id").alias("b"), "hub_weight").distinct(), "hub-pairs")
-
-    # One hub each connects most of a large group; the other hubs and then all members of a
-    # bucket are only tried between components that are still apart.
-    groups = able.select("set_id", F.col("set_id").alias("component"))
-    best = near_hub.groupBy("a").agg(F.max(F.struct("hub_weight", "b"))["b"].alias("b"))
-    groups = merged(groups, linked(best))
-    ends = near_hub.select("a", "b")
-    for end in "ab":
-        ends = ends.join(groups.select(F.col("set_id").alias(end), F.col("component").alias(f"group_{end}")), end)
-    groups = merged(groups, linked(ends.where("group_a != group_b")))
+    # One hub each connects most of a large group; all members of a bucket are only tried
+    # between components that are still apart.
+    best = near_hub.groupBy(F.col("m.set_id").alias("a")).agg(F.max(F.struct("hub_weight", "hub.set_id"))["set_id"].alias("b"))
+    groups = merged(able.select("set_id", F.col("set_id").alias("component")), linked(best))
 
     hub_groups = hubs.select("band", F.col("hub.set_id").alias("set_id")).join(groups, "set_id").select("band", F.col("component").alias("hub_component"))
     grouped = members.select("band", "m", F.col("m.set_id").alias("set_id")).join(groups, "set_id").select("band", "m", "component")
