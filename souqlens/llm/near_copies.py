@@ -9,7 +9,7 @@ A large group of near copies would have very many pairs. Shingles that no other
 has bound how similar a class can be to any other, which rules out most pairs unseen. Of
 the rest only connections matter, so classes are first compared with the hub of each band
 bucket, the member that most others resemble; afterwards only members still apart from the
-hub's component look for partners.
+hub's component look for partners, a block of them against a block of others at a time.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ WORDS = 5
 HASHES = 128
 BAND = 4
 BATCH = 32
+# Shingles and signature values in a block of classes that are compared at once.
+BLOCK = 1 << 16
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -165,6 +167,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(verify, "a binary, b binary")
 
 
+def _links_of_blocks(left: pa.StructArray, right: pa.StructArray, percent: int, least: list[int]) -> Iterator[tuple[bytes, bytes]]:
+    """Links between classes of two blocks that are in different components; one for each
+    class on the left and component on the right, as more connect nothing new."""
+    ids, groups, common, signatures, sets = right.flatten()
+    groups, common, sizes = np.array(groups.to_pylist()), np.asarray(common), np.asarray(sets.value_lengths())
+    signatures = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+    shingles, starts = np.asarray(sets.flatten()).view(np.uint64), np.cumsum(sizes) - sizes
+    for own_id, group, own_common, own_signature, own in zip(*left.flatten()):
+        own = own.values.to_numpy().view(np.uint64)  # sets are sorted as unsigned numbers
+        equal = signatures == np.frombuffer(own_signature.as_py(), dtype=np.uint32)
+        most = np.minimum(common, own_common.as_py())
+        alive = (groups != group.as_py()) & equal.reshape(-1, HASHES // BAND, BAND).all(axis=2).any(axis=1)
+        alive &= 100 * most >= percent * (sizes + len(own) - most)
+        alive &= (equal.reshape(-1, len(least), BATCH).sum(axis=2).cumsum(axis=1) >= least).all(axis=1)
+        if alive.any():
+            found = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
+            both = np.add.reduceat(found, starts, dtype=np.int64)
+            linked = np.flatnonzero(alive & (100 * both >= percent * (sizes + len(own) - both)))
+            for k in linked[np.unique(groups[linked], return_index=True)[1]]:
+                yield own_id.as_py(), ids[int(k)].as_py()
+
+
+def links_between(near: DataFrame, able: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (`a`, `b`) that connect components.
+
+    `near` has the classes of each area (`area`, `set_id`, `component`): those that share a
+    band with a hub of the component that the area is named after. Classes of other
+    components are compared with all of the area. Both are dealt to blocks of bounded
+    size, so that an area of any size is spread over tasks and no pair becomes a row.
+    """
+    least = least_matches(percent / 100, miss)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                if found := list(_links_of_blocks(left.values, right.values, percent, least)):
+                    yield pa.RecordBatch.from_arrays([pa.array(ends, pa.binary()) for ends in zip(*found)], names=["a", "b"])
+
+    apart = F.col("area") != F.col("component")
+    weighed = near.join(able.select("set_id", "common", "signature", (F.col("size") + HASHES).alias("weight")), "set_id")
+    blocks_of = lambda part: F.coalesce(F.ceil(F.sum(F.when(part, F.col("weight"))) / BLOCK), F.lit(0))
+    areas = stored(weighed.groupBy("area").agg(blocks_of(apart).alias("others"), blocks_of(~apart).alias("own")).where("others > 0"), "area-sizes")
+    # The blocks of other components come first.
+    dealt = F.xxhash64("set_id")
+    block = F.when(apart, F.pmod(dealt, F.col("others"))).otherwise(F.col("others") + F.pmod(dealt, F.col("own")))
+    member = F.struct("set_id", "component", "common", "signature", "shingles")
+    blocks = weighed.join(areas, "area").withColumn("block", block).join(sets, "set_id").groupBy("area", "block").agg(F.collect_list(member).alias("members"))
+    blocks = stored(blocks, "blocks")
+    pairs = areas.select("area", "others", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("i"))
+    pairs = pairs.select("area", "i", F.explode(F.sequence("i", F.col("others") + F.col("own") - 1)).alias("j"))
+    for end, side in (("i", "left"), ("j", "right")):
+        pairs = pairs.join(blocks.select("area", F.col("block").alias(end), F.col("members").alias(side)), ["area", end])
+    return stored(pairs.select("left", "right").mapInArrow(link, "a binary, b binary"), "links")
+
+
 def components(links: DataFrame) -> DataFrame:
     """`set_id` and `component`, the least `set_id` it is connected with, for all ends of links.
 
@@ -254,11 +311,10 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
     best = near_hub.groupBy(F.col("m.set_id").alias("a")).agg(F.max(F.struct("hub_weight", "hub.set_id"))["set_id"].alias("b"))
     groups = merged(able.select("set_id", F.col("set_id").alias("component")), linked(best))
 
-    hub_groups = hubs.select("band", F.col("hub.set_id").alias("set_id")).join(groups, "set_id").select("band", F.col("component").alias("hub_component"))
-    grouped = members.select("band", "m", F.col("m.set_id").alias("set_id")).join(groups, "set_id").select("band", "m", "component")
-    apart = grouped.join(hub_groups, "band").where("component != hub_component").select("band", F.col("m").alias("other"), F.col("component").alias("other_component"))
-    rest = grouped.join(apart, (grouped["band"] == apart["band"]) & (F.col("component") != F.col("other_component")) & possible(F.col("m"), F.col("other")))
-    groups = merged(groups, linked(rest.select(F.col("m.set_id").alias("a"), F.col("other.set_id").alias("b"))))
+    hub_groups = hubs.select("band", F.col("hub.set_id").alias("set_id")).join(groups, "set_id").select("band", F.col("component").alias("area"))
+    grouped = members.select("band", F.col("m.set_id").alias("set_id")).join(groups, "set_id").join(hub_groups, "band")
+    near = stored(grouped.select("area", "set_id", "component").distinct(), "areas")
+    groups = merged(groups, links_between(near, able, sets, percent, miss))
 
     named = rows.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     least = named.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))

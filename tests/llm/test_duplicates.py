@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -39,8 +40,8 @@ def test_exact_copies_match_the_reference_sql(spark, corpus):
     assert found == {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_copies(docs, filter_words=1).collect()}
 
 
-def test_near_copies(corpus):
-    docs, texts = corpus
+def near_groups(texts: dict[int, str | None]) -> tuple[dict[int, frozenset], dict[int, int]]:
+    """The shingle set and the least linked id of each text, from all pairs."""
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {i: shingle_set((t or "").translate(lower)) for i, t in texts.items()}
     group = {i: i for i in sets}
@@ -49,6 +50,12 @@ def test_near_copies(corpus):
             if a < b and group[a] != group[b] and similar(sets[a], sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_copies(corpus):
+    docs, texts = corpus
+    sets, group = near_groups(texts)
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect()}
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     assert len(set(group.values())) < len(group)
@@ -57,6 +64,22 @@ def test_near_copies(corpus):
     assert {r.doc_id for r in left.collect()} == set(group.values())
 
 
+def test_near_copies_around_the_threshold(spark):
+    # Edits of one text: most pairs lie close to the threshold, on either side of it.
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    texts = {}
+    for i in range(150):
+        words = list(base)
+        for k in range(rng.choice([1, 2, 3, 4, 5])):
+            words[rng.randrange(150)] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    sets, group = near_groups(texts)
+    assert len(set(group.values())) > 5
+    found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 def test_repeated_passages(corpus):
     docs, texts = corpus
     length = 40
