@@ -71,7 +71,8 @@ def conform_sales(
     attributes. revenue_aed = quantity × unit_price; gross_profit_aed uses the clean unit
     cost and is NULL for unknown products; discount_pct becomes a fraction.
 
-    The three dimension joins are left joins on their keys. The planner broadcasts a
+    Catalog names are joined to the products first, so only names of known products
+    meet the orders. All joins are left joins on their keys. The planner broadcasts a
     dimension while its size estimate is under the broadcast threshold and otherwise
     plans a sort-merge join, whose hot product partition adaptive execution splits.
     The clean products are derived through aggregations, which hides their size from
@@ -85,12 +86,8 @@ def conform_sales(
         F.col("brand").alias("_brand"),
         F.col("unit_cost_aed").alias("_cost"),
         F.lit(True).alias("_known"),
-    )
-    j = (
-        sales.join(store_names(stores), "store_id", "left")
-        .join(broadcast_if(products, small_products), "product_id", "left")
-        .join(broadcast_if(catalog_names(catalog), small_products), "product_id", "left")
-    )
+    ).join(catalog_names(catalog), "product_id", "left")
+    j = sales.join(store_names(stores), "store_id", "left").join(broadcast_if(products, small_products), "product_id", "left")
     known = F.col("_known").isNotNull()
     qty = F.col("qty")
     price = F.col("selling_price_aed")
