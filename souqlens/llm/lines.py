@@ -20,8 +20,12 @@ COUNTERS = 1 << 16
 
 
 def shingles(words: Column) -> Column:
-    """The set of hashed shingles; a line of fewer words is one shingle."""
-    return F.array_distinct(F.when(F.size(words) >= WORDS, windows_of(words, WORDS, F.hash)).otherwise(F.array(F.hash(words))))
+    """The set of hashed shingles; a line of fewer words is one shingle.
+
+    Lines are compared by these hashes alone, so they have 64 bits: with 32, unrelated short
+    lines of a large corpus would often be taken for equal.
+    """
+    return F.array_distinct(F.when(F.size(words) >= WORDS, windows_of(words, WORDS, F.xxhash64)).otherwise(F.array(F.xxhash64(words))))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -36,18 +40,29 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def rarity_order(lines: DataFrame) -> Column:
-    """The shingles of a line in the global order: by their count, then by their hash."""
-    counts = lines.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("counter")).count().collect()
-    table = [0] * COUNTERS
-    for row in counts:
-        table[row["counter"]] = min(row["count"], 2**30)
-    known = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-    return F.sort_array(F.transform("shingles", lambda s: F.get(known, F.pmod(s, F.lit(COUNTERS))) * F.lit(2**32) + s))
+    """The shingles of a line in the global order: by the rank of their counter, then by
+    their hash. The rank stands in for the bits that name the counter, so different
+    shingles stay different."""
+    counter = F.pmod("s", F.lit(COUNTERS)).cast("int")
+    counts = {r["counter"]: r["n"] for r in lines.select(F.explode("shingles").alias("s")).groupBy(counter.alias("counter")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranks = [0] * COUNTERS
+    for rank, of in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0))):
+        ranks[of] = rank - COUNTERS // 2
+    known = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+    return F.sort_array(F.transform("shingles", lambda s: (
+        F.get(known, F.pmod(s, F.lit(COUNTERS)).cast("int")) * F.lit(2**64 // COUNTERS) + F.shiftrightunsigned(s, COUNTERS.bit_length() - 1)
+    )))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """`line` of the pairs (`line`, `other`) whose sets reach the similarity."""
 
+    def sets(end: str, name: str) -> DataFrame:
+        # Sets are large, so only those of lines in a pair are shuffled.
+        needed, _ = split_by_keys(lines.select("line", "shingles"), "line", pairs.select(F.col(end).alias("line")))
+        return needed.dropDuplicates(["line"]).select(F.col("line").alias(end), F.col("shingles").alias(name))
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """`line` of the pairs (`line`, `other`) whose sets reach the similarity."""
-    joined = pairs.distinct().join(sets, "line").join(sets.select(F.col("line").alias("other"), F.col("shingles").alias("others")), "other")
+    joined = pairs.join(sets("line", "shingles"), "line").join(sets("other", "others"), "other")
     both = F.size(F.array_intersect("shingles", "others"))
     return joined.where(100 * both >= percent * (F.size("shingles") + F.size("others") - both)).select("line").distinct()
 
@@ -75,12 +90,10 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     earliest = shared.groupBy("token").agg(F.min(F.struct("place", "line", "size", "at")).alias("b"))
     tried = stored(shared.select("token", a).join(earliest, "token").where(possible(F.col("a"), F.col("b"))).select(*names).distinct(), "line-pairs")
 
-    candidates, _ = split_by_keys(lines.select("line", "shingles"), "line", shared.select("line"))
-    sets = stored(candidates.join(shared.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "line-sets")
-    found = stored(_similar(tried, sets, percent), "near-lines")
+    found = stored(_similar(tried, lines, percent), "near-lines")
     rest = shared.join(found, "line", "left_anti").select("token", a).join(shared.select("token", b), "token")
-    more = _similar(rest.where(possible(F.col("a"), F.col("b"))).select(*names), sets, percent)
-    return stored(found.unionByName(more), "near-lines")
+    rest = stored(rest.where(possible(F.col("a"), F.col("b"))).select(*names).distinct(), "line-pairs")
+    return stored(found.unionByName(_similar(rest, lines, percent)), "near-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -116,6 +116,15 @@ def test_repeated_lines(corpus):
     assert expected != texts
 
 
+def test_short_lines_with_equal_32_bit_hashes_stay(spark):
+    # Made-up lines, chosen because Spark's 32-bit hash of their words is the same.
+    texts = {1: "Order 9656 shipped", 2: "Order 287084 shipped", 3: "Order 9656  shipped"}
+    hashes = {spark.sql(f"SELECT hash(split('{texts[i]}', ' ')) AS h").first().h for i in (1, 2)}
+    assert len(hashes) == 1
+    left = drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: texts[1], 2: texts[2], 3: ""}
+
+
 def test_missing_and_repeated_ids(odd_rows, no_rows):
     copies = exact_copies(odd_rows).collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies) == {
