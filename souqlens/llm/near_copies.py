@@ -326,11 +326,17 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
 
 def drop_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, less all but the first of each group of near
-    copies. Rows of one id are told apart by their text; rows equal in both stay together."""
+    copies. Rows of one id are told apart by their text; rows equal in both are one document,
+    and one of them stays. Rows with neither an id nor a word are all kept."""
     key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("key")
     own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), key)
     found = near_copies(docs.select(own.alias("id"), F.col(text_col).alias("text")), percent, id_col="id", text_col="text")
-    dropped = stored(found.where("not kept").select("id.key"), "dropped-copies")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key)
-    maybe, sure = split_by_keys(rows, "key", dropped)
-    return maybe.join(dropped, "key", "left_anti").select("row.*").unionByName(sure.select("row.*"))
+    # Rows of one key have the same text, so they are kept or dropped together.
+    copied = found.groupBy("id.key").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1")
+    copied = stored(copied.select("key", "kept"), "copied-keys")
+    nameless = F.col(id_col).isNull() & ~text_of(text_col).rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.where(~nameless).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key)
+    maybe, sure = split_by_keys(rows, "key", copied)
+    # Each task first keeps one row per key, so a key with many rows doesn't fill one task.
+    left = maybe.dropDuplicates(["key"]).join(copied.where("not kept"), "key", "left_anti")
+    return left.select("row.*").unionByName(sure.select("row.*")).unionByName(docs.where(nameless))

@@ -125,6 +125,15 @@ def test_short_lines_with_equal_32_bit_hashes_stay(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {1: texts[1], 2: texts[2], 3: ""}
 
 
+def test_repeated_rows_leave_one_document(spark):
+    text = "these are more than five words of one made-up text"
+    rows = [(1, text)] * 3 + [(2, text)] * 2 + [(3, "a text of its own")] * 2 + [(4, "")] * 2 + [(5, "once")] + [(None, " ")] * 2 + [(None, "no id")] * 2
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, left.collect())) == {
+        (1, text): 1, (3, "a text of its own"): 1, (4, ""): 1, (5, "once"): 1, (None, " "): 2, (None, "no id"): 1,
+    }
+
+
 def test_missing_and_repeated_ids(odd_rows, no_rows):
     copies = exact_copies(odd_rows).collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies) == {
@@ -132,7 +141,7 @@ def test_missing_and_repeated_ids(odd_rows, no_rows):
     }
     near = near_copies(odd_rows).collect()
     assert Counter((r.doc_id, r.component_id, r.kept) for r in near) == {(None, 4, False): 2, (4, 4, True): 3, (None, None, True): 1, (2, 2, True): 1}
-    assert drop_near_copies(odd_rows).count() == 5
+    assert drop_near_copies(odd_rows).count() == 4
     digest = hashlib.sha256(b"").hexdigest()
     assert [hashlib.sha256(r.kept_bytes).hexdigest() == digest for r in remove_repeats(odd_rows).collect()].count(True) == 6
     assert drop_repeated_lines(odd_rows).count() == 7
