@@ -1,16 +1,16 @@
 """Passages that a corpus holds more than once, found to the byte.
 
 Two places hold the same string of `length` bytes exactly when the suffixes that start
-there agree in their first `length` bytes. Suffixes are therefore sorted into groups by a
-few digits, the most telling first, and only through that depth:
-
-1. The first digit of a string is its anchor: the half-length substring with the least
-   hash. Neighbouring strings mostly share an anchor, so a run of them is one row. A run
-   whose anchor is found nowhere else is done: all its strings are unique.
-2. The second digit is the whole run. Where it is found again, all its strings are
-   repeated, and it is done as well.
+there agree in their first `length` bytes. Such strings are found by grouping hashes, from
+coarse to fine; suffixes are never put in order:
+
+1. Strings are grouped by their anchor: the half-length substring with the least hash.
+   Neighbouring strings mostly share an anchor, so a run of them is one row. A run whose
+   anchor is found nowhere else is done: all its strings are unique.
+2. Runs of one anchor are grouped by a hash of the whole run. Where it is found again, all
+   its strings are repeated, and it is done as well.
 3. What is left are runs that agree only in part, at the edges of repeated passages.
-   Their strings are grouped one by one, over their full length.
+   Their strings are grouped one by one, by a hash of their full length.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     text = text_of(text_col)
     keyed = docs.select(F.xxhash64(F.col(id_col), text).alias("key"), F.col(id_col).alias("id"), text.alias("text"))
 
-    # All digits of an anchor meet in one place, so both groupings share one shuffle.
+    # All runs of an anchor meet in one place, so both groupings share one shuffle.
     found = _runs_of(keyed.select("key", "text"), length).repartition("anchor")
     same_run = Window.partitionBy("anchor", "whole")
     same_anchor = Window.partitionBy("anchor")
