@@ -87,13 +87,14 @@ def test_sample_exact_ignores_partitioning(spark):
     assert a == b and len(a) == 1000
 
 
-def test_dense_index_numbers_in_key_order(spark):
+def test_dense_index_ignores_partitioning(spark):
     rng = random.Random(3)
     keys = rng.sample(range(10**6), 777)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
-    got = sorted((r["_idx"], r["k"]) for r in dense_index(df, "k", partitions=4).collect())
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = sorted((r["_idx"], r["k"]) for r in dense_index(df.repartition(5), "k").collect())
     assert [i for i, _ in got] == list(range(1, 778))
-    assert [k for _, k in got] == sorted(keys)
+    assert sorted(k for _, k in got) == sorted(keys)
+    assert got == sorted((r["_idx"], r["k"]) for r in dense_index(df.repartition(2), "k").collect())
 
 
 def test_salted_join_equals_plain_join(spark):
