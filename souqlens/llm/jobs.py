@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
-from souqlens.llm import language, lines, mixing, near_copies, packing, quality, repeats, secrets, shards
+from souqlens.llm import fill_middle, language, lines, mixing, near_copies, packing, quality, repeats, secrets, shards, similar_prints, vector_codes
 from souqlens.session import new_work_dir
 from souqlens.sources.tables import read_table
 
@@ -121,3 +121,24 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The list of shard files with all documents' token ids in training order."""
     out = new_work_dir(spark, "token-shards")
     return shards.write_shards(read_table(spark, folder, "documents"), out if "://" in out else f"file://{out}", vocabulary_path())
+
+
+def fill_middle_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the fill-in-the-middle text of every document and of what it restores."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the group of similar documents."""
+    return similar_prints.similar_documents(read_table(spark, folder, "documents"))
+
+
+def codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    return coded.withColumn("code", F.lower(F.hex("code"))).withColumn("codebooks_sha256", F.lit(vector_codes.books_digest(books)))
