@@ -11,6 +11,8 @@ import pyarrow as pa
 BYTE_VALUES = np.random.default_rng(20251).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 TEXTS_AT_ONCE = 1_000_000
+# Groups of texts have about that many bytes, unless a single text has more.
+USUAL_SIZE = 1 << 21
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -20,8 +22,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
 def _powers(base: int, size: int) -> np.ndarray:
+    """The first powers of a base; those that most groups of texts need are kept."""
+    return _made_powers(base, USUAL_SIZE)[:size] if size <= USUAL_SIZE else _made_powers.__wrapped__(base, size)
+
+
+@cache
+def _made_powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, dtype=np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
@@ -31,9 +38,8 @@ class Substrings:
     """Hashes any substring of some bytes in constant time, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, len(data).bit_length())
-        self.back = _powers(pow(BASE, -1, 2**64), size)
-        self.sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(BASE, size)[:len(data)]))
+        self.back = _powers(pow(BASE, -1, 2**64), len(data) + 1)
+        self.sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data))))
 
     def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice, lengths: np.ndarray | int) -> np.ndarray:
         """Hashes of the bytes from each start to its end; equal strings have equal ones."""

@@ -8,7 +8,6 @@ dictionary makes it smallest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -52,7 +51,6 @@ def language_samples(labelled: DataFrame, lang_col: str = "lang", text_col: str
     return {lang: "\n".join(texts).encode() for lang, texts in samples.items()}
 
 
-@cache
 def _compressors(samples: tuple[tuple[str, bytes], ...]) -> list:
     import zstandard
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souqlens.llm.common import text_of
-from souqlens.llm.tokens import encoded, text_pieces
+from souqlens.llm.tokens import PieceEncoder, text_pieces
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -30,17 +30,19 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(vocabulary, end_id)
         for batch in batches:
             row, piece, start, size, crc = [], [], [], [], []
-            for i, ids in encoded(batch, vocabulary, end_id):
-                at, n = 0, len(ids) % length or length
-                for k in range(-(-len(ids) // length)):
-                    row.append(i)
-                    piece.append(k)
-                    start.append(at)
-                    size.append(min(n, len(ids)))
-                    crc.append(zlib.crc32(ids[at:at + n].astype("<u4").tobytes()))
-                    at, n = at + n, length
+            for first, ids, starts in encoder.groups(batch):
+                for i, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist()), first):
+                    at, n = begin, (end - begin) % length or length
+                    for k in range(-(-(end - begin) // length)):
+                        row.append(i)
+                        piece.append(k)
+                        start.append(at - begin)
+                        size.append(min(n, end - at))
+                        crc.append(zlib.crc32(ids[at:at + n].astype("<u4").tobytes()))
+                        at, n = at + n, length
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())],
                 names=[id_col, "piece", "start", "length", "ids_crc32"],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from souqlens.llm.common import stored, text_of
 from souqlens.llm.hashing import mixed
-from souqlens.llm.tokens import encoded, text_pieces
+from souqlens.llm.tokens import PieceEncoder, text_pieces
 
 ROUNDS = 6
 
@@ -69,19 +69,15 @@ def sequences(docs: DataFrame, vocabulary: str, length: int, end_id: int, text_c
                 names=["part", "number", "ids"],
             )
 
+        encoder = PieceEncoder(vocabulary, end_id)
         for batch in batches:
-            waiting, size = [rest], len(rest)
-            for _, ids in encoded(batch, vocabulary, end_id):
+            for _, ids, _ in encoder.groups(batch):
                 if len(ids) and ids.max() > 0xFFFF:
                     raise ValueError("the vocabulary has ids beyond 16 bits")
-                waiting.append(ids.astype("<u2"))
-                size += len(ids)
-                if size >= 256 * length:
-                    joined = np.concatenate(waiting)
-                    full = len(joined) // length * length
-                    yield rows(joined[:full])
-                    waiting, size = [joined[full:]], len(joined) - full
-            rest = np.concatenate(waiting)
+                joined = np.append(rest, ids.astype("<u2"))
+                full = len(joined) // length * length
+                yield rows(joined[:full])
+                rest = joined[full:]
         if len(rest):
             yield rows(np.append(rest, np.full(-len(rest) % length, end_id, dtype="<u2")))
 

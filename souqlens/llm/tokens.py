@@ -19,42 +19,51 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
-MAX_KNOWN = 1_000_000
+# A text with this string is encoded whole, as the string is one token of its own.
+SPECIAL = "<|endoftext|>"
+# Pieces that a task remembers at most, and the length of the longest ones.
+MAX_KNOWN = 200_000
+MAX_LENGTH = 32
 PIECES_AT_ONCE = 500_000
 
-_encoders: dict[str, PieceEncoder] = {}
-
 
 def text_pieces(text: Column) -> Column:
     """The text cut into the pieces that are encoded on their own."""
-    return F.regexp_extract_all(text, F.lit(PIECES), F.lit(0))
+    return F.when(text.contains(SPECIAL), F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)))
 
 
 class PieceEncoder:
-    """Encodes pieces with one vocabulary file and remembers up to MAX_KNOWN of them."""
+    """Encodes pieces with one vocabulary file and remembers short ones.
+
+    Made once per task and dropped with it, so workers that run many tasks don't grow.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int | None = None):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.end_id = end_id
         self.known: dict[str, bytes] = {}
 
-    def encode(self, pieces: pa.ListArray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as unsigned 32-bit numbers."""
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        new = [w for w in pieces if w not in self.known]
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        found = {w: np.array(c.ids, dtype=np.uint32).tobytes() for w, c in zip(new, coded)}
+        ids = [self.known.get(w) or found.get(w, b"") for w in pieces]
+        self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_LENGTH)
+        return ids
+
+    def joined(self, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of several texts one after the other, and where each text starts in
-        them (with the end as last entry). `end_id` is put after each text."""
+        them (with the end as last entry). `end_id` comes after each text."""
         bounds = np.asarray(pieces.offsets, dtype=np.int64)
         coded = pieces.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
         bounds = bounds - bounds[0]
         which = np.asarray(coded.indices, dtype=np.int64)
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        known = self.known
-        new = [w for w in words if w not in known]
-        for w, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(found.ids, dtype=np.uint32).tobytes()
-        parts = [known[w] for w in words]
+        parts = self._ids_of(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
         first = np.cumsum(sizes) - sizes
         lengths = sizes[which]
@@ -62,23 +71,19 @@ class PieceEncoder:
         source = np.repeat(first[which] - ends[:-1], lengths) + np.arange(ends[-1])
         ids = np.frombuffer(b"".join(parts), dtype=np.uint32)[source]
         starts = ends[bounds]
-        if end_id is not None:
-            ids = np.insert(ids, starts[1:], np.uint32(end_id))
+        if self.end_id is not None:
+            ids = np.insert(ids, starts[1:], np.uint32(self.end_id))
             starts = starts + np.arange(len(starts))
         return ids, starts
 
-
-def encoded(batch: pa.RecordBatch, path: str, end_id: int | None = None, column: str = "pieces") -> Iterator[tuple[int, np.ndarray]]:
-    """(row, ids) for each row of a batch whose `column` holds text pieces."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    lists = batch.column(column)
-    ends = np.asarray(lists.offsets, dtype=np.int64)[1:]
-    row = 0
-    while row < len(lists):
-        before = ends[row - 1] if row else int(lists.offsets[0].as_py())
-        stop = max(row + 1, int(np.searchsorted(ends, before + PIECES_AT_ONCE, side="right")))
-        ids, starts = _encoders[path].encode(lists.slice(row, stop - row), end_id)
-        for k in range(stop - row):
-            yield row + k, ids[starts[k]:starts[k + 1]]
-        row = stop
+    def groups(self, batch: pa.RecordBatch, column: str = "pieces") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Runs of rows whose texts are encoded together, as (first row, ids, starts);
+        `column` holds text pieces."""
+        lists = batch.column(column)
+        ends = np.asarray(lists.offsets, dtype=np.int64)[1:]
+        row = 0
+        while row < len(lists):
+            before = ends[row - 1] if row else int(lists.offsets[0].as_py())
+            stop = max(row + 1, int(np.searchsorted(ends, before + PIECES_AT_ONCE, side="right")))
+            yield row, *self.joined(lists.slice(row, stop - row))
+            row = stop

@@ -31,7 +31,6 @@ def ids_of(texts: list[str | None], vocabulary: str) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return [e.ids + [0] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -112,10 +111,18 @@ def test_packing_keeps_every_id(corpus, odd_rows, no_rows, vocabulary):
             assert p.offset == at
             at += p.length
         assert at <= 256
+    assert len(by_sequence) <= 1.05 * sum(map(len, expected.values())) / 256 + 8
     assert packing.pack_documents(odd_rows, vocabulary).count() == 7
     assert packing.pack_documents(no_rows, vocabulary).count() == 0
 
 
+def test_special_strings_are_one_token(spark, vocabulary):
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a <|endoftext|><|endoftext|>", "<|endof text|> 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.length, r.ids_crc32) for r in packing.token_pieces(docs, vocabulary).collect()}
+    assert found == {i: (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())) for i, ids in enumerate(ids_of(texts, vocabulary))}
+
+
 def test_budget_flows_to_siblings_first():
     supply = {("a", "x"): 100, ("a", "y"): 100, ("b", "z"): 1000}
     # x may give 100; what it lacks goes to y, and b gets no more than its half.
