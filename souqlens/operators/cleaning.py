@@ -8,6 +8,8 @@ the fixes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,11 @@ def quarantined_sales(sales_raw: DataFrame) -> DataFrame:
     )
 
 
+def copy_order() -> list[F.Column]:
+    """The order in which copies of an order are preferred."""
+    return [F.col("_ts")] + [F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS[1:]]
+
+
 def kept_orders(sales_raw: DataFrame, with_copies: bool = True) -> DataFrame:
     """The kept copy of every order id, with `_ts` and (unless `with_copies` is False)
     `_copies`.
@@ -90,17 +97,16 @@ def kept_orders(sales_raw: DataFrame, with_copies: bool = True) -> DataFrame:
     order_id; an order id with very many rows is split over tasks (see `first_rows`).
     """
     readable = with_order_ts(sales_raw).where(F.col("_ts").isNotNull())
-    order = [F.col("_ts")] + [F.col(c).asc_nulls_first() for c in SALES_RAW_COLUMNS[1:]]
     copies = "_copies" if with_copies else None
-    kept = first_rows(readable, ["order_id"], order, copies=copies, counted=sales_raw.select("order_id"))
+    kept = first_rows(readable, ["order_id"], copy_order(), copies=copies, counted=sales_raw.select("order_id"))
     return kept.select(*SALES_RAW_COLUMNS, "_ts", *([copies] if copies else []))
 
 
-def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
+def audit_kept(kept: DataFrame, products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Kept orders (copy 1, with `_ts`) with raw values and repairs side by side.
 
-    Columns: the raw columns, `_ts`, `_known_product`, the flags `_qty_fix`,
-    `_price_fix`, `_discount_fix` and the repaired `new_*` values.
+    Columns: the raw columns, `_ts`, those in `also`, `_known_product`, the flags
+    `_qty_fix`, `_price_fix`, `_discount_fix` and the repaired `new_*` values.
     """
     base = products.select("product_id", F.col("base_price_aed").alias("_base"))
     j = kept.join(base, "product_id", "left")
@@ -118,6 +124,7 @@ def audit_kept(kept: DataFrame, products: DataFrame) -> DataFrame:
     return j.select(
         *SALES_RAW_COLUMNS,
         "_ts",
+        *also,
         known.alias("_known_product"),
         (F.col("qty") > F.lit(MAX_QTY)).alias("_qty_fix"),
         price_fix.alias("_price_fix"),
