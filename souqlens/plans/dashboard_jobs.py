@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souqlens.operators import dashboard as dash
-from souqlens.operators import sales_mix
+from souqlens.operators import revenue_changes, sales_mix
 from souqlens.operators.dashboard import SalesFilter
 from souqlens.plans import common
 
@@ -118,3 +118,8 @@ def return_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_discount_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, units and revenue per channel and discount depth."""
     return sales_mix.revenue_by_discount_depth(common.dashboard_sales(spark, folder))
+
+
+def weekly_revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives the change of revenue from week to week per store and category."""
+    return revenue_changes.weekly_revenue_drivers(common.dashboard_sales(spark, folder), common.raw(spark, folder, "products"))

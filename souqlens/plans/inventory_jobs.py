@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souqlens.operators import inventory as inv
+from souqlens.operators import outlook
 from souqlens.plans import common
 
 
@@ -43,3 +44,14 @@ def stock_risk_report(spark: SparkSession, folder: str) -> DataFrame:
 def stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold over mean stock per product and store."""
     return inv.stock_turnover(common.clean_sales(spark, folder), common.clean_inventory(spark, folder))
+
+
+def stockout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each product and store runs out of stock, with all planned campaigns."""
+    return outlook.stockout_forecast(
+        common.latest_stock(spark, folder),
+        common.daily_demand(spark, folder),
+        common.raw(spark, folder, "products"),
+        common.raw(spark, folder, "stores"),
+        common.raw(spark, folder, "campaign_plan"),
+    )
