@@ -42,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
         cmd = sub.add_parser(name)
         cmd.add_argument("--raw", required=True)
         cmd.add_argument("--out", required=True)
+    report = sub.add_parser("report")
+    report.add_argument("--data", required=True)
+    for choice in ("start-date", "end-date", "store-name", "category", "channel"):
+        report.add_argument(f"--{choice}", default=None)
     args = parser.parse_args(argv)
     spark = _session(args.master)
 
@@ -60,6 +64,17 @@ def main(argv: list[str] | None = None) -> None:
 
         for name, path in write_dashboard_tables(spark, args.raw, args.out).items():
             print(f"{name}\t{path}")
+    elif args.command == "report":
+        from souqlens.operators.dashboard import SalesFilter
+        from souqlens.plans.pipeline_jobs import report_from_files
+
+        flt = SalesFilter(args.start_date, args.end_date, args.store_name, args.category, args.channel)
+        found = report_from_files(spark, args.data, flt)
+        found.figures.orderBy("result", "label").show(1000, truncate=False)
+        found.inventory_preview.show(30)
+        found.catalog_preview.show(50)
+        for result, columns in found.left_out.items():
+            print(f"{result} is left out: no column {', '.join(columns)}")
 
 
 if __name__ == "__main__":
