@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +39,41 @@ def bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
+
+
+def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """`df` written to the shared folder and read back: later steps neither recompute it
-    nor depend on any executor that made it."""
+    nor depend on any executor that made it. See `work_tables` for `lasting`."""
     spark: SparkSession = df.sparkSession
     path = new_work_dir(spark, purpose)
+    if not lasting and (paths := _temporary.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes all tables that are `stored` inside it at its end, except lasting ones."""
+    paths: list[str] = []
+    before = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path; one without a scheme lies in the default file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 # A filter has 64-bit words; a hash sets two bits of one word.
 FILTER_WORDS = 1 << 18
 

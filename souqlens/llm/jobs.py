@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from souqlens.llm import exact_copies as copies
 from souqlens.llm import fill_middle, language, lines, mixing, near_copies, packing, quality, repeats, secrets, shards, similar_prints, vector_codes
+from souqlens.llm.common import shared_uri
 from souqlens.session import new_work_dir
 from souqlens.sources.tables import read_table
 
@@ -119,8 +120,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The list of shard files with all documents' token ids in training order."""
-    out = new_work_dir(spark, "token-shards")
-    return shards.write_shards(read_table(spark, folder, "documents"), out if "://" in out else f"file://{out}", vocabulary_path())
+    out = shared_uri(spark, new_work_dir(spark, "token-shards"))
+    return shards.write_shards(read_table(spark, folder, "documents"), out, vocabulary_path())
 
 
 def fill_middle_of_documents(spark: SparkSession, folder: str) -> DataFrame:

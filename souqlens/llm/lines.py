@@ -1,7 +1,7 @@
 """Repeated and nearly repeated lines across documents, as an exact set-similarity join.
 
-A line is the set of its five-word shingles. Shingles are put in one global order, the
-rare ones first. Two lines can only be similar if they share a shingle among the first few
+A line is the set of its five-word shingles. Shingles are put in one global order, those
+that begin with a rare word first. Two lines can only be similar if they share a shingle among the first few
 of both, so only those are joined; where the shared one stands, and how long both lines
 are, rules out most pairs before their sets are compared.
 """
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import bind, split_by_keys, stored, text_of, windows_of, words_of
+from souqlens.llm.common import bind, split_by_keys, stored, text_of, windows_of, words_of, work_tables
 
 WORDS = 5
-# Shingles are counted in this many groups; the order by count only decides how many
-# pairs are tried.
+# Words are counted in this many groups; the order by count only decides how many pairs
+# are tried.
 COUNTERS = 1 << 16
 
 
@@ -28,52 +28,68 @@ def shingles(words: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) >= WORDS, windows_of(words, WORDS, F.xxhash64)).otherwise(F.array(F.xxhash64(words))))
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Lines with a word: `key` of the document, `place` in the corpus, `at` in the
-    document, `line` (equal for equal words in a row) and its `shingles`."""
-    lines = docs.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+def word_ranks(texts: DataFrame) -> Column:
+    """The rank of each word counter, rare words first, as an array."""
+    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).cast("int").alias("counter")
+    counts = texts.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(counter).agg(F.count(F.lit(1)).alias("n"))
+    counts = {r.counter: r.n for r in counts.collect()}  # one row per counter
+    ranks = [0] * COUNTERS
+    for rank, of in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0))):
+        ranks[of] = rank - COUNTERS // 2
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+
+
+def ordered_shingles(words: Column, ranks: Column) -> Column:
+    """The shingles of a line in one global order: by the rank of their first word, then by
+    their hash. Both are in one number, which serves to find pairs and not to compare them."""
+    place = lambda first, hashed: F.get(ranks, F.pmod(first, F.lit(COUNTERS)).cast("int")) * F.lit(2**64 // COUNTERS) + F.shiftrightunsigned(hashed, COUNTERS.bit_length() - 1)
+    several = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - WORDS), lambda i: place(F.get(h, i), F.xxhash64(*[F.get(h, i + k) for k in range(WORDS)])))
+    all_of = lambda h: F.when(F.size(h) >= WORDS, several(h)).otherwise(F.array(place(F.get(h, F.lit(0)), F.xxhash64(h))))
+    return F.sort_array(F.array_distinct(bind(F.transform(words, lambda w: F.xxhash64(w)), all_of)))
+
+
+def lines_of(texts: DataFrame, ranks: Column, percent: int) -> DataFrame:
+    """Lines with a word: `key` and `id` of the document, `at` in it, `line` (equal for equal
+    words in a row), `size` (its shingles) and the `first` of them: a line that is similar
+    shares at least `percent` of them, so one of the first few."""
+    lines = texts.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
     # Blank lines go before anything is computed from the words.
     words = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("key", "id", "at", words_of(F.col("text")).alias("words"))
-    made = bind(F.col("words"), lambda w: F.struct(F.xxhash64(w).alias("line"), shingles(w).alias("shingles")))
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "at")
-    return words.select("key", "at", place.alias("place"), made.alias("m")).select("key", "at", "place", "m.line", "m.shingles")
+    few = lambda s: F.size(s) - F.floor((percent * F.size(s) + 99) / 100).cast("int") + 1
+    first = lambda s: F.struct(F.size(s).alias("size"), F.slice(s, 1, few(s)).alias("first"))
+    made = words.select("key", "id", "at", F.xxhash64("words").alias("line"), bind(ordered_shingles(F.col("words"), ranks), first).alias("s"))
+    return made.select("key", "id", "at", "line", "s.size", "s.first")
 
 
-def rarity_order(lines: DataFrame) -> Column:
-    """The shingles of a line in the global order: by the rank of their counter, then by
-    their hash. The rank stands in for the bits that name the counter, so different
-    shingles stay different."""
-    counter = F.pmod("s", F.lit(COUNTERS)).cast("int")
-    counts = {r["counter"]: r["n"] for r in lines.select(F.explode("shingles").alias("s")).groupBy(counter.alias("counter")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranks = [0] * COUNTERS
-    for rank, of in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0))):
-        ranks[of] = rank - COUNTERS // 2
-    known = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-    return F.sort_array(F.transform("shingles", lambda s: (
-        F.get(known, F.pmod(s, F.lit(COUNTERS)).cast("int")) * F.lit(2**64 // COUNTERS) + F.shiftrightunsigned(s, COUNTERS.bit_length() - 1)
-    )))
+def place_of() -> Column:
+    """The place of a line in the corpus."""
+    return F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "at")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """`line` of the pairs (`line`, `other`) whose sets reach the similarity."""
+def sets_of(lines: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """`line` and its full set of `shingles`, made from the text of its first place."""
+    spot = F.xxhash64("key", "at").alias("spot")
+    wanted = firsts.select("line", "place.key", "place.at").join(lines.distinct(), "line").select("line", "key", spot)
+    wanted = stored(wanted, "compared-lines")
+    held, _ = split_by_keys(texts.select("key", "text"), "key", wanted)
+    cut = held.select("key", F.posexplode(F.split("text", "\n")).alias("at", "text")).select("text", spot)
+    found, _ = split_by_keys(cut, "spot", wanted.select("spot"))
+    # Equal spots have equal texts.
+    found = found.join(wanted.select("line", "spot"), "spot").dropDuplicates(["line"])
+    return stored(found.select("line", shingles(words_of(F.col("text"))).alias("shingles")), "line-sets")
 
-    def sets(end: str, name: str) -> DataFrame:
-        # Sets are large, so only those of lines in a pair are shuffled.
-        needed, _ = split_by_keys(lines.select("line", "shingles"), "line", pairs.select(F.col(end).alias("line")))
-        return needed.dropDuplicates(["line"]).select(F.col("line").alias(end), F.col("shingles").alias(name))
 
-    joined = pairs.join(sets("line", "shingles"), "line").join(sets("other", "others"), "other")
+def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """`line` of the pairs (`line`, `other`) whose sets reach the similarity."""
+    sets = sets_of(pairs.select("line").unionByName(pairs.select(F.col("other").alias("line"))), firsts, texts)
+    joined = pairs.join(sets, "line").join(sets.select(F.col("line").alias("other"), F.col("shingles").alias("others")), "other")
     both = F.size(F.array_intersect("shingles", "others"))
     return joined.where(100 * both >= percent * (F.size("shingles") + F.size("others") - both)).select("line").distinct()
 
 
-def near_repeats(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+def near_repeats(lines: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `line`s that are similar to another line with an earlier first place."""
-    size = F.size("shingles")
-    # A similar line shares at least `percent` of this one's shingles, so one of the first few.
-    few = size - F.floor((percent * size + 99) / 100).cast("int") + 1
-    ordered = lines.select("line", size.alias("size"), F.slice(rarity_order(lines), 1, few).alias("first"))
-    tokens = ordered.select("line", "size", F.posexplode("first").alias("at", "token"))
+    tokens = lines.select("line", "size", F.posexplode("first").alias("at", "token"))
     same = Window.partitionBy("token")
     shared = tokens.withColumn("other_line", F.min("line").over(same) != F.max("line").over(same)).where("other_line")
     shared = stored(shared.select("token", "line", "size", "at").distinct().join(firsts.select("line", "place"), "line"), "shared-shingles")
@@ -90,10 +106,10 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     earliest = shared.groupBy("token").agg(F.min(F.struct("place", "line", "size", "at")).alias("b"))
     tried = stored(shared.select("token", a).join(earliest, "token").where(possible(F.col("a"), F.col("b"))).select(*names).distinct(), "line-pairs")
 
-    found = stored(_similar(tried, lines, percent), "near-lines")
+    found = stored(_similar(tried, firsts, texts, percent), "near-lines")
     rest = shared.join(found, "line", "left_anti").select("token", a).join(shared.select("token", b), "token")
     rest = stored(rest.where(possible(F.col("a"), F.col("b"))).select(*names).distinct(), "line-pairs")
-    return stored(found.unionByName(_similar(rest, lines, percent)), "near-lines")
+    return stored(found.unionByName(_similar(rest, firsts, texts, percent)), "near-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,14 +123,14 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_i
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
     texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    lines = stored(lines_of(texts), "lines")
-    firsts = lines.groupBy("line").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
-    firsts = stored(firsts, "first-lines")
-
-    near = near_repeats(lines, firsts, percent)
-    gone = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near")
-    gone = lines.select("key", "at", "line", F.col("place").alias("own")).join(gone, "line").where("near or own != place")
-    gone = stored(gone.groupBy("key").agg(F.array_distinct(F.collect_list("at")).alias("gone")), "removed-lines")
+    with work_tables(docs.sparkSession):
+        lines = stored(lines_of(texts, word_ranks(texts), percent), "lines")
+        firsts = lines.groupBy("line").agg(F.min(place_of()).alias("place"), F.count(F.lit(1)).alias("copies"))
+        firsts = stored(firsts, "first-lines")
+        near = near_repeats(lines, firsts, texts, percent)
+        gone = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 or near")
+        gone = lines.select("key", "at", "line", place_of().alias("own")).join(gone, "line").where("near or own != place")
+        gone = stored(gone.groupBy("key").agg(F.array_distinct(F.collect_list("at")).alias("gone")), "removed-lines", lasting=True)
 
     touched, untouched = split_by_keys(keyed, "key", gone.select("key"))
     text = F.col(f"row.`{text_col}`")

@@ -77,9 +77,12 @@ def mix(docs: DataFrame, levels: list[str | Column], weights: dict[Path, float],
     allows. Tokens are counted as words. The document that crosses a leaf's budget is
     still taken whole.
 
-    Returns all columns and, unless it is None, `epoch_col`: the pass (from 0). Rows equal in id and text are
-    treated alike. The leaves must be few enough for one process; documents may be many.
+    Returns all columns and, unless it is None, `epoch_col`: the pass (from 0). If there is
+    such a column already, the new one gets underscores at its end until its name is free.
+    Rows equal in id and text are treated alike. The leaves must be few enough for one process; documents may be many.
     """
+    while epoch_col and epoch_col.lower() in [c.lower() for c in docs.columns]:
+        epoch_col += "_"
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"level_{n}") for n, c in enumerate(levels)]).alias("leaf"),

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import split_by_keys, stored, text_of
+from souqlens.llm.common import split_by_keys, stored, text_of, work_tables
 from souqlens.llm.hashing import BASE, Substrings, mixed, text_groups
 
 WORDS = 5
@@ -270,6 +270,11 @@ def near_copies(docs: DataFrame, percent: int = 75, miss: float = 1e-6, id_col:
 
     `miss` bounds the chance at which a pair is dropped before its full sets are compared.
     """
+    with work_tables(docs.sparkSession):
+        return stored(_near_copies(docs, percent, miss, id_col, text_col), "near-copies", lasting=True)
+
+
+def _near_copies(docs: DataFrame, percent: int, miss: float, id_col: str, text_col: str) -> DataFrame:
     rows = stored(signed(docs, id_col, text_col), "signatures")
     classes = rows.where("set_id is not null").groupBy("set_id").agg(
         F.first("signature").alias("signature"), F.first("n_shingles").alias("size"), F.min("text_key").alias("text_key"),

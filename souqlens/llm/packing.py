@@ -92,8 +92,8 @@ class OpenSequences:
 def pack(pieces: DataFrame, length: int = 2048, open_sequences: int = 1 << 16) -> DataFrame:
     """Adds `sequence_id` and `offset` to pieces that have a `length` column.
 
-    Pieces are dealt to tasks at random and each task packs its own, in a random order
-    that depends only on the rows. No piece may be longer than `length`.
+    Pieces are dealt to tasks at random and each task packs its own, in a random order, so
+    that copies of a document rarely share a sequence. No piece may be longer than `length`.
     """
     names = pieces.columns
 
@@ -103,12 +103,13 @@ def pack(pieces: DataFrame, length: int = 2048, open_sequences: int = 1 << 16) -
         for batch in batches:
             placed = [bins.place(n) for n in batch.column("length").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([first + n for n, _ in placed], pa.int64()), pa.array([at for _, at in placed], pa.int64())],
+                [*batch.columns[:-1], pa.array([first + n for n, _ in placed], pa.int64()), pa.array([at for _, at in placed], pa.int64())],
                 names=[*names, "sequence_id", "offset"],
             )
 
-    order = F.xxhash64(*names)
-    dealt = pieces.repartition(*names).sortWithinPartitions(order, *names)
+    # Equal pieces differ in their row number, so they are spread as well.
+    order = F.xxhash64(*names, F.monotonically_increasing_id()).alias("order of packing")
+    dealt = pieces.select("*", order).repartition("order of packing").sortWithinPartitions("order of packing")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return dealt.mapInArrow(fill, f"{schema}, sequence_id long, offset long")
 

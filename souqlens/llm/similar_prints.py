@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqlens.llm.common import stored, text_of
+from souqlens.llm.common import stored, text_of, work_tables
 from souqlens.llm.near_copies import components
 
 WORDS = 4
@@ -271,10 +271,11 @@ def similar_documents(docs: DataFrame, max_bits: int = 4, id_col: str = "doc_id"
     digits) and `component_id`, the smallest id of the group. Missing ids count as larger
     than all others; a group without any id has none.
     """
-    rows = stored(fingerprints(docs, id_col, text_col), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "first-ids")
-    groups = stored(similar_fingerprints(prints).join(prints, "fingerprint"), "similar-fingerprints")
-    least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
-    found = rows.join(named, "fingerprint")
+    with work_tables(docs.sparkSession):
+        rows = stored(fingerprints(docs, id_col, text_col), "fingerprints")
+        prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "first-ids")
+        groups = stored(similar_fingerprints(prints).join(prints, "fingerprint"), "similar-fingerprints")
+        least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+        named = groups.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
+        found = stored(rows.join(named, "fingerprint"), "similar-documents", lasting=True)
     return found.select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

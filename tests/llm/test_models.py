@@ -123,6 +123,15 @@ def test_special_strings_are_one_token(spark, vocabulary):
     assert found == {i: (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())) for i, ids in enumerate(ids_of(texts, vocabulary))}
 
 
+def test_copies_are_spread_over_sequences(spark, vocabulary):
+    rng = random.Random(9)
+    texts = [text_in("aa", rng, 20) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts) for _ in range(4)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, vocabulary, length=512).collect()
+    shared = Counter((p.doc_id, p.sequence_id) for p in pieces)
+    assert len(pieces) == 400 and sum(n - 1 for n in shared.values()) < 100
+
+
 def test_budget_flows_to_siblings_first():
     supply = {("a", "x"): 100, ("a", "y"): 100, ("b", "z"): 1000}
     # x may give 100; what it lacks goes to y, and b gets no more than its half.
@@ -137,6 +146,8 @@ def test_mixing_meets_its_budget(corpus, no_rows):
     all_kept = mixing.mix(docs, ["lang", "source"], {("en",): 0.5, ("de",): 0.25, (None,): 0.25}).collect()
     assert {r.doc_id for r in all_kept} == set(texts)
     assert Counter(r.epoch for r in all_kept)[0] == len(texts)
+    named = mixing.mix(docs.withColumnRenamed("word", "Epoch"), ["lang"], {})
+    assert named.columns[-2:] == ["Epoch", "epoch_"] and named.count() == len(texts)
     half = mixing.mix(docs, ["lang", "source"], {}, total_tokens=sum(words.values()) / 2, epoch_col=None)
     assert half.columns == docs.columns
     got: Counter = Counter()
