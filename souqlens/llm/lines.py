@@ -1,7 +1,7 @@
 """Repeated and nearly repeated lines across documents, as an exact set-similarity join.
 
-A line is the set of its five-word shingles. Shingles are put in one global order, those
-that begin with a rare word first. Two lines can only be similar if they share a shingle among the first few
+A line is the set of its five-word shingles. Shingles are put in one global order, the
+rare ones first. Two lines can only be similar if they share a shingle among the first few
 of both, so only those are joined; where the shared one stands, and how long both lines
 are, rules out most pairs before their sets are compared.
 """
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from souqlens.llm.common import bind, split_by_keys, stored, text_of, windows_of, words_of, work_tables
 
 WORDS = 5
-# Words are counted in this many groups; the order by count only decides how many pairs
-# are tried.
+# Shingles are counted in this many groups; the order by count only decides how many
+# pairs are tried.
 COUNTERS = 1 << 16
 
 
@@ -28,10 +28,17 @@ def shingles(words: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) >= WORDS, windows_of(words, WORDS, F.xxhash64)).otherwise(F.array(F.xxhash64(words))))
 
 
-def word_ranks(texts: DataFrame) -> Column:
-    """The rank of each word counter, rare words first, as an array."""
-    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).cast("int").alias("counter")
-    counts = texts.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(counter).agg(F.count(F.lit(1)).alias("n"))
+def worded_lines(texts: DataFrame) -> DataFrame:
+    """The lines that have a word: `key` and `id` of the document, `at` in it and `words`."""
+    lines = texts.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    # Blank lines go before anything is computed from the words.
+    return lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("key", "id", "at", words_of(F.col("text")).alias("words"))
+
+
+def shingle_ranks(texts: DataFrame) -> Column:
+    """The rank of each counter of shingles, rare ones first, as an array."""
+    counter = F.pmod("shingle", F.lit(COUNTERS)).cast("int").alias("counter")
+    counts = worded_lines(texts).select(F.explode(shingles(F.col("words"))).alias("shingle")).groupBy(counter).agg(F.count(F.lit(1)).alias("n"))
     counts = {r.counter: r.n for r in counts.collect()}  # one row per counter
     ranks = [0] * COUNTERS
     for rank, of in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0))):
@@ -39,25 +46,22 @@ def word_ranks(texts: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def ordered_shingles(words: Column, ranks: Column) -> Column:
-    """The shingles of a line in one global order: by the rank of their first word, then by
-    their hash. Both are in one number, which serves to find pairs and not to compare them."""
-    place = lambda first, hashed: F.get(ranks, F.pmod(first, F.lit(COUNTERS)).cast("int")) * F.lit(2**64 // COUNTERS) + F.shiftrightunsigned(hashed, COUNTERS.bit_length() - 1)
-    several = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - WORDS), lambda i: place(F.get(h, i), F.xxhash64(*[F.get(h, i + k) for k in range(WORDS)])))
-    all_of = lambda h: F.when(F.size(h) >= WORDS, several(h)).otherwise(F.array(place(F.get(h, F.lit(0)), F.xxhash64(h))))
-    return F.sort_array(F.array_distinct(bind(F.transform(words, lambda w: F.xxhash64(w)), all_of)))
+def by_rarity(found: Column, ranks: Column) -> Column:
+    """Shingles in the global order: by the rank of their counter, then by their hash. The
+    rank stands in for the bits that name the counter, so different ones stay different."""
+    return F.sort_array(F.transform(found, lambda s: (
+        F.get(ranks, F.pmod(s, F.lit(COUNTERS)).cast("int")) * F.lit(2**64 // COUNTERS) + F.shiftrightunsigned(s, COUNTERS.bit_length() - 1)
+    )))
 
 
 def lines_of(texts: DataFrame, ranks: Column, percent: int) -> DataFrame:
     """Lines with a word: `key` and `id` of the document, `at` in it, `line` (equal for equal
     words in a row), `size` (its shingles) and the `first` of them: a line that is similar
     shares at least `percent` of them, so one of the first few."""
-    lines = texts.select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    # Blank lines go before anything is computed from the words.
-    words = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("key", "id", "at", words_of(F.col("text")).alias("words"))
     few = lambda s: F.size(s) - F.floor((percent * F.size(s) + 99) / 100).cast("int") + 1
     first = lambda s: F.struct(F.size(s).alias("size"), F.slice(s, 1, few(s)).alias("first"))
-    made = words.select("key", "id", "at", F.xxhash64("words").alias("line"), bind(ordered_shingles(F.col("words"), ranks), first).alias("s"))
+    ordered = by_rarity(shingles(F.col("words")), ranks)
+    made = worded_lines(texts).select("key", "id", "at", F.xxhash64("words").alias("line"), bind(ordered, first).alias("s"))
     return made.select("key", "id", "at", "line", "s.size", "s.first")
 
 
@@ -124,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75, id_col: str = "doc_i
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
     texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     with work_tables(docs.sparkSession):
-        lines = stored(lines_of(texts, word_ranks(texts), percent), "lines")
+        lines = stored(lines_of(texts, shingle_ranks(texts), percent), "lines")
         firsts = lines.groupBy("line").agg(F.min(place_of()).alias("place"), F.count(F.lit(1)).alias("copies"))
         firsts = stored(firsts, "first-lines")
         near = near_repeats(lines, firsts, texts, percent)

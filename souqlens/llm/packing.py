@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souqlens.llm.common import text_of
-from souqlens.llm.tokens import PieceEncoder, text_pieces
+from souqlens.llm.tokens import PieceEncoder
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
                 names=[id_col, "piece", "start", "length", "ids_crc32"],
             )
 
-    texts = docs.select(id_col, text_pieces(text_of(text_col)).alias("pieces"))
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     return texts.mapInArrow(cut, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from souqlens.llm.common import stored, text_of
 from souqlens.llm.hashing import mixed
-from souqlens.llm.tokens import PieceEncoder, text_pieces
+from souqlens.llm.tokens import PieceEncoder
 
 ROUNDS = 6
 
@@ -81,8 +81,7 @@ def sequences(docs: DataFrame, vocabulary: str, length: int, end_id: int, text_c
         if len(rest):
             yield rows(np.append(rest, np.full(-len(rest) % length, end_id, dtype="<u2")))
 
-    pieces = docs.select(text_pieces(text_of(text_col)).alias("pieces"))
-    return pieces.mapInArrow(cut, "part int, number long, ids binary")
+    return docs.select(text_of(text_col).alias("text")).mapInArrow(cut, "part int, number long, ids binary")
 
 
 def write_shards(docs: DataFrame, folder: str, vocabulary: str, length: int = 2048, per_shard: int = 4096, end_id: int = 0, seed: int = 1, text_col: str = "text") -> DataFrame:

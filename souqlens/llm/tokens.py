@@ -1,47 +1,46 @@
 """Token ids of whole texts.
 
-Spark cuts each text into the pieces that the byte-level vocabulary never merges across
-(words with their leading space, numbers, symbols, white space). A text repeats most of
-its pieces, so each task encodes only pieces it has not met and looks up the others.
+Each text is cut into the pieces that the byte-level vocabulary never merges across (words
+with their leading space, numbers, symbols, white space). A text repeats most of its
+pieces, so each task encodes only pieces it has not met and looks up the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from souqlens.llm.hashing import text_groups
 
 # The vocabulary's published split pattern; \s there means Unicode white space.
 PIECES = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # A text with this string is encoded whole, as the string is one token of its own.
 SPECIAL = "<|endoftext|>"
 # Pieces that a task remembers at most, and the length of the longest ones.
 MAX_KNOWN = 200_000
 MAX_LENGTH = 32
-PIECES_AT_ONCE = 500_000
-
-
-def text_pieces(text: Column) -> Column:
-    """The text cut into the pieces that are encoded on their own."""
-    return F.when(text.contains(SPECIAL), F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)))
+# The tokenizer returns much more than ids for each piece, so it gets few at a time.
+ENCODED_AT_ONCE = 4096
 
 
 class PieceEncoder:
-    """Encodes pieces with one vocabulary file and remembers short ones.
+    """Encodes texts with one vocabulary file and remembers the ids of short pieces.
 
     Made once per task and dropped with it, so workers that run many tasks don't grow.
     """
 
     def __init__(self, path: str, end_id: int | None = None):
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.cut = regex.compile(PIECES).findall
         self.end_id = end_id
         self.known: dict[str, bytes] = {}
 
@@ -50,18 +49,21 @@ class PieceEncoder:
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
         new = [w for w in pieces if w not in self.known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {w: np.array(c.ids, dtype=np.uint32).tobytes() for w, c in zip(new, coded)}
+        found = {}
+        for k in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[k:k + ENCODED_AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.update((w, np.array(c.ids, dtype=np.uint32).tobytes()) for w, c in zip(some, coded))
         ids = [self.known.get(w) or found.get(w, b"") for w in pieces]
         self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_LENGTH)
         return ids
 
-    def joined(self, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    def joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of several texts one after the other, and where each text starts in
         them (with the end as last entry). `end_id` comes after each text."""
-        bounds = np.asarray(pieces.offsets, dtype=np.int64)
-        coded = pieces.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-        bounds = bounds - bounds[0]
+        pieces = [[text] if SPECIAL in text else self.cut(text) for text in texts]
+        bounds = np.cumsum([0, *map(len, pieces)])
+        coded = pa.array(chain.from_iterable(pieces), pa.string(), size=int(bounds[-1])).dictionary_encode()
         which = np.asarray(coded.indices, dtype=np.int64)
         parts = self._ids_of(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
@@ -76,14 +78,7 @@ class PieceEncoder:
             starts = starts + np.arange(len(starts))
         return ids, starts
 
-    def groups(self, batch: pa.RecordBatch, column: str = "pieces") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Runs of rows whose texts are encoded together, as (first row, ids, starts);
-        `column` holds text pieces."""
-        lists = batch.column(column)
-        ends = np.asarray(lists.offsets, dtype=np.int64)[1:]
-        row = 0
-        while row < len(lists):
-            before = ends[row - 1] if row else int(lists.offsets[0].as_py())
-            stop = max(row + 1, int(np.searchsorted(ends, before + PIECES_AT_ONCE, side="right")))
-            yield row, *self.joined(lists.slice(row, stop - row))
-            row = stop
+    def groups(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Runs of rows whose texts are encoded together, as (first row, ids, starts)."""
+        for first, texts in text_groups(batch):
+            yield first, *self.joined([text.decode() for text in texts])
