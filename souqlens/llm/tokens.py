@@ -7,6 +7,7 @@ pieces, so each task encodes only pieces it has not met and looks up the others.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,7 +24,7 @@ PIECES = (
 # A text with this string is encoded whole, as the string is one token of its own.
 SPECIAL = "<|endoftext|>"
 # Pieces that a task remembers at most, and the length of the longest ones.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 400_000
 MAX_LENGTH = 32
 # The tokenizer returns much more than ids for each piece, so it gets few at a time.
 ENCODED_AT_ONCE = 4096
@@ -53,7 +54,7 @@ class PieceEncoder:
         for k in range(0, len(new), ENCODED_AT_ONCE):
             some = new[k:k + ENCODED_AT_ONCE]
             coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found.update((w, np.array(c.ids, dtype=np.uint32).tobytes()) for w, c in zip(some, coded))
+            found.update((w, array("I", c.ids).tobytes()) for w, c in zip(some, coded))
         ids = [self.known.get(w) or found.get(w, b"") for w in pieces]
         self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_LENGTH)
         return ids
