@@ -26,9 +26,9 @@ rows AS (
   SELECT 'sales_raw', order_id, 'city_raw', 'city_variant', city_raw, new_city, 'fix'
   FROM flagged WHERE city_raw IS DISTINCT FROM new_city
   UNION ALL
-  SELECT 'sales_raw', order_id, 'product_id', 'unknown_product', product_id, NULL, 'flag' FROM flagged WHERE unknown_product
+  SELECT 'sales_raw', order_id, 'product_id', 'unknown_product', product_id, product_id, 'flag' FROM flagged WHERE unknown_product
   UNION ALL
-  SELECT 'sales_raw', order_id, 'store_id', 'unknown_store', store_id, NULL, 'flag' FROM flagged WHERE unknown_store
+  SELECT 'sales_raw', order_id, 'store_id', 'unknown_store', store_id, store_id, 'flag' FROM flagged WHERE unknown_store
   UNION ALL
   SELECT 'inventory_snapshot', concat_ws('|', CAST(snapshot_date AS VARCHAR), product_id, store_id), 'stock_on_hand', stock_issue,
     CAST(stock_on_hand AS VARCHAR), CAST(new_stock AS VARCHAR), 'fix'

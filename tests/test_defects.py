@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from souqlens.operators.defects import CITY_SPELLINGS, inject_city_variants, inject_duplicate_orders, with_copy_number
 from souqlens.operators.generate import generate_sales_raw
 from souqlens.plans import generation_jobs
 from souqlens.sources.tables import read_table
@@ -14,6 +15,10 @@ DEFECTS = [
     ("inject_missing_cost", "products", "unit_cost_aed", "unit_cost_aed is null", (0.005, 0.03)),
     ("inject_cost_above_price", "products", "unit_cost_aed", "unit_cost_aed > base_price_aed", (0.003, 0.03)),
     ("inject_missing_discount", "sales_raw", "discount_pct", "discount_pct is null", (0.01, 0.05)),
+    ("inject_corrupt_timestamps", "sales_raw", "order_time", "order_time in ('not_a_time', '2024-13-45', '2023/99/99', '')", (0.003, 0.015)),
+    ("inject_qty_outliers", "sales_raw", "qty", "qty between 20 and 30", (0.002, 0.008)),
+    ("inject_price_outliers", "sales_raw", "selling_price_aed", "selling_price_aed <> round(selling_price_aed, 2)", (0.002, 0.008)),
+    ("inject_payment_labels", "sales_raw", "payment_status", "payment_status in ('paid', 'PAID', 'unknown')", (0.001, 0.006)),
     ("inject_negative_stock", "inventory_snapshot", "stock_on_hand", "stock_on_hand < 0", (0.0005, 0.01)),
     ("inject_extreme_stock", "inventory_snapshot", "stock_on_hand", "stock_on_hand = 9999", (0.0005, 0.01)),
 ]
@@ -41,3 +46,34 @@ def test_every_order_is_generated_once_with_many_products(spark):
     stores = spark.range(18).select(F.format_string("S%03d", "id").alias("store_id"))
     orders = generate_sales_raw(products, stores, 300_000)
     assert orders.agg(F.count(F.lit(1)), F.count_distinct("order_id")).first()[:] == (300_000, 300_000)
+
+
+def test_cities_are_typed_in_every_spelling(spark, sf001):
+    sales = read_table(spark, sf001, "sales_raw")
+    typed = {r.city_raw: r["count"] for r in inject_city_variants(sales).groupBy("city_raw").count().collect()}
+    assert typed.keys() == set(CITY_SPELLINGS)
+    mean = sum(typed.values()) / len(typed)
+    assert all(abs(n / mean - 1) < 0.1 for n in typed.values())
+    others = [c for c in sales.columns if c != "city_raw"]
+    assert inject_city_variants(sales).select(others).exceptAll(sales.select(others)).isEmpty()
+
+
+def test_identical_rows_are_numbered_on_any_partitioning(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 1000).alias("a"), F.lit("x").alias("b"))
+    expected = {(r.a, r.b): r["count"] for r in rows.groupBy("a", "b").count().collect()}
+    for parts in (1, 7):
+        numbers: dict[tuple, list[int]] = {}
+        for r in with_copy_number(rows.repartition(parts), chunk=16).collect():
+            numbers.setdefault((r.a, r.b), []).append(r["_copy"])
+        assert {k: sorted(v) for k, v in numbers.items()} == {k: list(range(1, n + 1)) for k, n in expected.items()}
+
+
+def test_late_copies_follow_distinct_originals(spark, sf001):
+    sales = read_table(spark, sf001, "sales_raw")
+    copies = inject_duplicate_orders(sales).exceptAll(sales)
+    n, late = sales.count(), copies.count()
+    assert 0.005 * n - 1 <= late <= 0.01 * n
+    minutes = F.expr("timestampdiff(MINUTE, try_to_timestamp(s.order_time), try_to_timestamp(c.order_time))")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in sales.columns if c != "order_time"]
+    pairs = copies.alias("c").join(sales.alias("s"), same).where(minutes.between(1, 239))
+    assert pairs.select("c.*").distinct().count() == copies.distinct().count()
