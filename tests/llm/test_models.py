@@ -87,6 +87,22 @@ def test_secrets(spark, odd_rows):
     assert secrets.find_secrets(odd_rows, ratios).count() == 7
 
 
+def test_random_strings_are_told_from_identifiers(spark, sf001):
+    # The random strings are made up for the test.
+    rng = random.Random(8)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]
+    drawn = ["".join(rng.choices(alphabets[i % 2], k=rng.randint(20, 48))) for i in range(200)]
+    identifiers = """HttpServletRequestWrapper AbstractBeanFactoryPostProcessor InternalServerErrorException getElementsByClassName
+        /usr/local/share/applications node_modules/typescript/lib /var/log/nginx/access max_connection_pool_size user_id_to_session_map
+        DEFAULT_REQUEST_TIMEOUT_MS Content-Transfer-Encoding XMLHttpRequestEventTarget 2025-12-08T10-15-30 internationalization
+        signature________________ ======================== ------------------------ //////////////////////// total+++++++++++++++++++""".split()
+    ratios = secrets.train_models(secrets.labelled_strings(spark.read.parquet(f"{sf001}/documents.parquet")))
+    texts = spark.createDataFrame(list(enumerate(drawn + identifiers)), "doc_id int, text string")
+    found = {r.doc_id for r in secrets.find_secrets(texts, ratios).where("size(random) > 0").collect()}
+    assert len([i for i in found if i < 200]) >= 190
+    assert [identifiers[i - 200] for i in found if i >= 200] == []
+
+
 def test_packing_keeps_every_id(corpus, odd_rows, no_rows, vocabulary):
     docs, texts = corpus
     pieces = packing.pack_documents(docs, vocabulary, length=256, open_sequences=8).collect()
