@@ -166,3 +166,27 @@ def stock_turnover(clean_sales: DataFrame, clean_snapshot: DataFrame, statuses:
         units.alias("units_sold"),
         F.when(F.col("mean_stock") > 0, units / F.col("mean_stock")).alias("turnover"),
     )
+
+
+def lost_sales(clean_snapshot: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue lost on days without stock, per product and store that had any.
+
+    A day counts if its stock is known. Each day out of stock loses what the pair sells on a
+    mean day in stock, less what it sold that day all the same. Without a day in stock there
+    is no mean and the loss is unknown (NULL), as is the revenue of an unknown product.
+    """
+    pair = ["product_id", "store_id"]
+    sold = sales.groupBy(*pair, F.to_date("sale_date").alias("snapshot_date")).agg(F.sum("quantity").alias("_sold"))
+    days = clean_snapshot.where(F.col("stock_on_hand").isNotNull()).join(sold, [*pair, "snapshot_date"], "left").select(
+        *pair, (F.col("stock_on_hand") == 0).alias("_out"), F.coalesce("_sold", F.lit(0)).alias("_sold")
+    )
+    # A pair has at most one row a day, so its window stays small.
+    mean = F.avg(F.when(~F.col("_out"), F.col("_sold"))).over(Window.partitionBy(*pair))
+    lost = F.when(F.col("mean_units").isNotNull(), F.greatest(F.col("mean_units") - F.col("_sold"), F.lit(0.0)))
+    per_pair = days.withColumn("mean_units", mean).where("_out").groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("out_days"), F.first("mean_units").alias("mean_units"), F.sum(lost).alias("lost_units")
+    )
+    return per_pair.join(products.select("product_id", "base_price_aed"), "product_id", "left").select(
+        *pair, "out_days", "mean_units", "lost_units",
+        (F.col("lost_units") * F.col("base_price_aed").cast("double")).alias("lost_revenue_aed"),
+    )

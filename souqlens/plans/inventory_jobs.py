@@ -55,3 +55,9 @@ def stockout_forecast(spark: SparkSession, folder: str) -> DataFrame:
         common.raw(spark, folder, "stores"),
         common.raw(spark, folder, "campaign_plan"),
     )
+
+
+def lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product and store lost on days without stock."""
+    sales = common.dashboard_sales(spark, folder)
+    return inv.lost_sales(common.clean_inventory(spark, folder), sales, common.raw(spark, folder, "products"))
