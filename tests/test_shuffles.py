@@ -9,6 +9,7 @@ from souqlens.plans import generation_jobs
 INJECTORS = [
     "inject_corrupt_timestamps",
     "inject_price_outliers",
+    "inject_qty_outliers",
 ]
 
 
