@@ -10,6 +10,7 @@ INJECTORS = [
     "inject_corrupt_timestamps",
     "inject_price_outliers",
     "inject_qty_outliers",
+    "inject_payment_labels",
 ]
 
 
