@@ -22,3 +22,8 @@ def moves(df) -> int:
 @pytest.mark.parametrize("job", INJECTORS)
 def test_rows_are_moved_once_to_be_numbered(spark, sf0001, job):
     assert moves(getattr(generation_jobs, job)(spark, sf0001)) == 1
+
+
+def test_late_copies_are_chosen_without_counting_whole_rows(spark, sf0001):
+    plan = generation_jobs.inject_duplicate_orders(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "explode(sequence" not in plan
