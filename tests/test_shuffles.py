@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from souqlens.plans import generation_jobs
+from souqlens.plans import generation_jobs, quality_jobs
 
 INJECTORS = [
     "inject_corrupt_timestamps",
@@ -27,3 +27,9 @@ def test_rows_are_moved_once_to_be_numbered(spark, sf0001, job):
 def test_late_copies_are_chosen_without_counting_whole_rows(spark, sf0001):
     plan = generation_jobs.inject_duplicate_orders(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "explode(sequence" not in plan
+
+
+def test_distinct_rows_of_a_key_are_counted_where_they_meet(spark, sf0001):
+    # Six tables with one move each, and the distinct keys of products and stores.
+    plan = quality_jobs.key_integrity_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning(order_id") == 1
