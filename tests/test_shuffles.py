@@ -33,3 +33,7 @@ def test_distinct_rows_of_a_key_are_counted_where_they_meet(spark, sf0001):
     # Six tables with one move each, and the distinct keys of products and stores.
     plan = quality_jobs.key_integrity_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_repeated_orders_are_found_by_moving_rows_once(spark, sf0001):
+    assert moves(quality_jobs.duplicate_orders(spark, sf0001)) == 1
