@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souqlens.llm import language, mixing, packing, quality, secrets, shards
+from souqlens.llm.tokens import PieceEncoder
 
 SYLLABLES = {"aa": ["ba", "ket", "mon", "ti", "lo"], "bb": ["schu", "wig", "ern", "ost", "fah"], "cc": ["ñez", "ío", "que", "gar", "ull"]}
 
@@ -190,3 +191,26 @@ def test_shards_hold_every_id_once(corpus, no_rows, tmp_path, vocabulary):
 @pytest.mark.parametrize("n", [1, 2, 3, 17, 4097])
 def test_places_are_a_permutation(n):
     assert sorted(shards.shuffled_places(np.arange(n), n, 7)) == list(range(n))
+
+
+def test_new_words_are_encoded_together(vocabulary):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    # Made-up words, and strings at which the cut into pieces is easy to get wrong.
+    odd = [" ", "  ", "\n", "\t", "'s", "'ll", "'", "'r", "a", "é", "漢字", "½", "12", "#$", "\u3000", "\x85", "<|endoftext|>", "𝔘", "\x1c"]
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(odd, k=rng.randint(0, 9))) for _ in range(2000)]
+    encoder = PieceEncoder(vocabulary, 0)
+    ids, starts = encoder.joined([t.encode() for t in texts])
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == ids_of(texts, vocabulary)
+
+    encoder.tokenizer = Counted(encoder.tokenizer)
+    words = " ".join(f"{text_in('aa', rng, 1)}{text_in('bb', rng, 1)}" for _ in range(20_000))
+    assert encoder.joined([words.encode()])[0].tolist() == ids_of([words], vocabulary)[0]
+    assert encoder.tokenizer.texts < 20
