@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 from souqlens.llm.exact_copies import exact_copies
-from souqlens.llm.lines import drop_repeated_lines
+from souqlens.llm.lines import by_rarity, drop_repeated_lines, shingle_levels, shingles
 from souqlens.llm.near_copies import drop_near_copies, near_copies
 from souqlens.llm.repeats import remove_repeats
 
@@ -116,6 +117,21 @@ def test_repeated_lines(corpus):
     assert expected != texts
 
 
+def test_shingles_that_many_lines_share_come_last(spark):
+    found = spark.range(3000).select(F.concat(F.lit("w"), "id").alias("word")).withColumn("shingle", shingles(F.array("word"))[0])
+    same, pairs = {}, []
+    for r in found.orderBy("shingle").collect():
+        other = same.setdefault(r.shingle % 2**16, r)
+        if (r.shingle - other.shingle) % 2**18:
+            pairs.append((other.word, r.word))
+    # The last 16 bits alone don't tell these made-up words apart, the last 18 do.
+    assert pairs
+    for common, rare in (pairs[0], pairs[0][::-1]):
+        texts = spark.createDataFrame([(k, k, common) for k in range(50)] + [(50, 50, rare)], "key long, id long, text string")
+        first = lambda word: by_rarity(shingles(F.array(F.lit(word))), shingle_levels(texts))[0]
+        assert spark.range(1).select(first(rare) < first(common)).first()[0]
+
+
 def test_short_lines_with_equal_32_bit_hashes_stay(spark):
     # Made-up lines, chosen because Spark's 32-bit hash of their words is the same.
     texts = {1: "Order 9656 shipped", 2: "Order 287084 shipped", 3: "Order 9656  shipped"}
