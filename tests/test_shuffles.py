@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from souqlens.operators import meeting
 from souqlens.plans import generation_jobs, quality_jobs
 
 INJECTORS = [
@@ -37,3 +38,13 @@ def test_distinct_rows_of_a_key_are_counted_where_they_meet(spark, sf0001):
 
 def test_repeated_orders_are_found_by_moving_rows_once(spark, sf0001):
     assert moves(quality_jobs.duplicate_orders(spark, sf0001)) == 1
+
+
+@pytest.mark.parametrize("job", ["inject_price_outliers"])
+def test_orders_that_come_once_stay_in_place(spark, sf0001, job, monkeypatch):
+    run = getattr(generation_jobs, job)
+    expected = sorted(map(tuple, run(spark, sf0001).collect()), key=repr)
+    monkeypatch.setattr(meeting, "LEAST_ROWS", 0)
+    large = run(spark, sf0001)
+    assert "LeftAnti" in large._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, large.collect()), key=repr) == expected
