@@ -40,7 +40,7 @@ def test_repeated_orders_are_found_by_moving_rows_once(spark, sf0001):
     assert moves(quality_jobs.duplicate_orders(spark, sf0001)) == 1
 
 
-@pytest.mark.parametrize("job", ["inject_price_outliers", "inject_qty_outliers", "inject_duplicate_orders"])
+@pytest.mark.parametrize("job", ["inject_price_outliers", "inject_qty_outliers", "inject_duplicate_orders", "inject_payment_labels"])
 def test_orders_that_come_once_stay_in_place(spark, sf0001, job, monkeypatch):
     run = getattr(generation_jobs, job)
     expected = sorted(map(tuple, run(spark, sf0001).collect()), key=repr)
