@@ -13,6 +13,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from souqlens.operators import meeting
 from souqlens.operators.first_rows import first_rows, hot_keys
 from souqlens.operators.inventory import latest_stock
 from souqlens.operators.repeat import repeat_rows
@@ -90,3 +91,12 @@ def test_latest_stock_picks_last_date_and_keeps_undated_pairs(spark):
         ("P2", "S1"): (None, 7, 1, 1),
         (None, "S2"): (d(2025, 12, 2), 1, 1, 1),
     }
+
+
+def test_first_rows_moves_only_rows_that_share_their_key(spark, monkeypatch):
+    monkeypatch.setattr(meeting, "LEAST_ROWS", 0)
+    rows = [r for r in _rows() if r[0] != "HOT"] + [(f"ONCE{i}", i, None) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v int, s string")
+    firsts = first_rows(df, ["k"], [F.col("v").asc_nulls_first(), F.col("s").asc_nulls_first()])
+    assert "LeftAnti" in firsts._jdf.queryExecution().executedPlan().toString()
+    assert {r["k"]: ((r["k"], r["v"], r["s"]), r["_copies"]) for r in firsts.collect()} == _brute_first(rows)

@@ -101,3 +101,9 @@ def test_clean_sales_sorts_orders_once(spark, sf001):
     plan = _plan(quality_jobs.clean_sales(spark, sf001).select("order_id"))
     assert "WindowGroupLimit" not in plan
     assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_csv_tables_are_compressed(spark, tmp_path):
+    path = write_tables({"t": spark.range(3)}, str(tmp_path))["t"]
+    assert {f.rsplit(".", 2)[1:] == ["csv", "gz"] for f in os.listdir(path) if f.startswith("part-")} == {True}
+    assert sorted(r.id for r in read_csv(spark, path).collect()) == ["0", "1", "2"]
